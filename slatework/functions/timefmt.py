@@ -36,3 +36,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1e6)
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """A UTC ``timestamp_ntz`` as a ``timestamp`` instant, exactly, whatever the session zone.
+
+    Watermarks need instants; a plain cast would read the wall clock in the
+    session time zone.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, t))

@@ -54,7 +54,7 @@ def filter_to_slates(games: DataFrame, slates: DataFrame) -> DataFrame:
     once and never shuffled. Rows with a NULL season or week never match.
     """
     keys = slates.select(*SLATE_KEY).distinct()
-    return games.join(F.broadcast(keys), SLATE_KEY, "left_semi")
+    return games.join(F.broadcast(keys), SLATE_KEY, "left_semi").select(*games.columns)
 
 
 def games_for_slates(games: DataFrame, slates: DataFrame) -> DataFrame:

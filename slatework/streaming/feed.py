@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from .. import schemas as S
+from ..functions.timefmt import utc_instant
 from ..operators import board
 from ..operators.quotes import LATEST_COLUMNS, QUOTE_KEY
 from ..session import ensure_checkpoint_dir, new_work_dir
@@ -145,7 +146,8 @@ def price_board_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def hourly_updates(feed: DataFrame) -> DataFrame:
     """Streaming distinct quotes per book and hour of posting; emits changed windows."""
-    once = feed.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicates(["quote_id", "received_at"])
+    landed = feed.withColumn("landed_at", utc_instant("received_at"))
+    once = landed.withWatermark("landed_at", REDELIVERY_WINDOW).dropDuplicates(["quote_id", "landed_at"])
     counts = once.groupBy("book", F.window("quoted_at", "1 hour")).agg(F.count("*").alias("n_quotes"))
     return counts.select(
         "book", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_quotes"
