@@ -117,10 +117,17 @@ def market_consensus(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def games_per_book(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct games per book (HyperLogLog++), with exact distinct quotes."""
-    return quotes.groupBy("book").agg(
+    """Approximate distinct games per book (HyperLogLog++), with exact distinct quotes.
+
+    Quotes are first reduced to one row per (book, quote_id), so the exact
+    count is a plain count and the sketch is kept once per book. Combining
+    the two as distinct aggregates would instead allocate a sketch buffer
+    for every (book, quote) group.
+    """
+    once = quotes.groupBy("book", "quote_id").agg(F.max("game_id").alias("game_id"))
+    return once.groupBy("book").agg(
         F.approx_count_distinct("game_id", rsd).alias("games"),
-        F.count_distinct("quote_id").alias("quotes"),
+        F.count("*").alias("quotes"),
     )
 
 

@@ -26,11 +26,11 @@ LANDED_GAME = StructType(
 QUARANTINED_GAME = StructType([*LANDED_GAME.fields, StructField("violations", S.VIOLATIONS, True)])
 LINE_KEY = ["file_name", "line_no"]
 
-STORED_QUOTE = StructType([*S.QUOTE.fields, StructField("quote_date", DateType(), True)])
+STORED_QUOTE = StructType([*S.QUOTE.fields, StructField("quote_month", DateType(), True)])
 QUARANTINED_QUOTE = StructType([*S.QUOTE.fields, StructField("violations", S.VIOLATIONS, True)])
-# Quote history is partitioned by posting date; the date is a function of
+# Quote history is partitioned by posting month; the month is a function of
 # the quote, so it also narrows the anti-join against stored ids.
-QUOTE_KEY = ["quote_date", "quote_id"]
+QUOTE_KEY = ["quote_month", "quote_id"]
 
 
 class ScheduleLanding:
@@ -86,10 +86,10 @@ class QuoteLanding:
         checked = with_violations(once, quote_rules()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = checked.where(F.size("violations") == 0).drop("violations").withColumn(
-                "quote_date", F.to_date("quoted_at")
+                "quote_month", F.trunc(F.to_date("quoted_at"), "month")
             )
             bad = checked.where(F.size("violations") > 0)
-            append_new_by_key(good, self.history_path, QUOTE_KEY, STORED_QUOTE, partition_by=["quote_date"])
+            append_new_by_key(good, self.history_path, QUOTE_KEY, STORED_QUOTE, partition_by=["quote_month"])
             append_new_by_key(bad, self.quarantine_path, ["quote_id"], QUARANTINED_QUOTE)
         finally:
             checked.unpersist()

@@ -22,6 +22,7 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from .. import schemas as S
@@ -29,8 +30,12 @@ from ..operators.model import ModelConfig, baseline_predict, project_picks, stam
 from ..operators.runs import DEFAULT_PROFILE, DEFAULT_SETTINGS_JSON
 from ..operators.schedule import filter_to_slates, games_for_slates, normalize_requests, requested_slates
 from ..operators.validation import InvalidBatch, gate_picks
+from ..session import literal_frame
 from ..sources.store import PickStore
 
+SLATE_SCHEMA = StructType([S.GAME["season"], S.GAME["week"]])
+RUN_KEY_SCHEMA = StructType([S.RUN["run_id"], S.RUN["season"], S.RUN["week"]])
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -107,7 +112,7 @@ def preslate_picks(
     """
     spark = games.sparkSession
     week = int(week or 1)
-    slate = spark.createDataFrame([(int(season), week)], "season INT, week INT")
+    slate = literal_frame(spark, [(int(season), week)], SLATE_SCHEMA)
     slate_games = games_for_slates(games, slate)
     if on_missing == "error":
         if filter_to_slates(games, slate).isEmpty():
@@ -133,7 +138,7 @@ def run_preslate(
     ts_created = ts_created or utc_now()
     week = int(week or 1)
     picks = preslate_picks(games, season, week, run_id, ts_created, config, on_missing)
-    runs = spark.createDataFrame([(run_id, int(season), week)], "run_id STRING, season INT, week INT")
+    runs = literal_frame(spark, [(run_id, int(season), week)], RUN_KEY_SCHEMA)
     rows = store_run(store, picks, runs)
     return RunReport(rows=rows, runs=1, run_id=run_id), picks
 

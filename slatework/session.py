@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings a job session should carry; see ``build_session``.
 RECOMMENDED_CONF = {
@@ -71,3 +72,24 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one job run under the shared checkpoint root."""
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/slatework/{job}-{uuid.uuid4().hex}"
+
+
+def literal_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small frame of literal rows built in the JVM (no Python worker involved).
+
+    For job parameters such as one slate or one run id; an empty ``rows``
+    gives an empty frame of the schema.
+    """
+    from pyspark.sql import functions as F
+
+    def one(values: tuple) -> DataFrame:
+        return spark.range(1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields)]
+        )
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    frame = one(rows[0])
+    for values in rows[1:]:
+        frame = frame.unionByName(one(values))
+    return frame

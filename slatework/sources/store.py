@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from .. import schemas as S
 from ..functions.timefmt import iso_utc
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, literal_frame
 
 # Hash buckets of the runs table; an upsert rewrites only the buckets it touches.
 RUN_BUCKETS = 16
@@ -49,7 +49,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return literal_frame(spark, [], schema)
         raise
 
 
@@ -60,7 +60,7 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        writer = spark.createDataFrame([], schema).write.mode("append")
+        writer = literal_frame(spark, [], schema).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -162,7 +162,7 @@ class PickStore:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            df = self.spark.createDataFrame([], schema)
+            df = self.literal_frame(spark, [], schema)
         return df.select(*S.PICK_EXPORT_COLUMNS)
 
 
@@ -172,10 +172,16 @@ def append_new_by_key(df: DataFrame, path: str, key: list[str], schema: StructTy
 
     Re-running the same batch, or resuming after a stop, adds nothing twice.
     Only the key columns of the stored table are read for the anti-join.
+    With ``partition_by``, rows are range-partitioned by the partition
+    columns and key first, so each task writes a few partition folders and
+    a large partition is still split over several tasks.
     """
     spark = df.sparkSession
     stored = read_or_empty(spark, path, schema).select(*key)
     fresh = df.join(stored, key, "left_anti").select(*schema.fieldNames())
+    if partition_by:
+        order = [*partition_by, *[k for k in key if k not in partition_by]]
+        fresh = fresh.repartitionByRange(*order)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
