@@ -30,7 +30,7 @@ from ..operators.model import ModelConfig, baseline_predict, project_picks, stam
 from ..operators.runs import DEFAULT_PROFILE, DEFAULT_SETTINGS_JSON
 from ..operators.schedule import filter_to_slates, games_for_slates, normalize_requests, requested_slates
 from ..operators.validation import InvalidBatch, gate_picks
-from ..session import literal_frame
+from ..session import ensure_checkpoint_dir, literal_frame
 from ..sources.store import PickStore
 
 SLATE_SCHEMA = StructType([S.GAME["season"], S.GAME["week"]])
@@ -218,43 +218,52 @@ def run_backfill(
     row: such runs only get their runs row written, so no pick is stored
     twice. Slates go in order of their earliest request, ``slates_per_job``
     at a time (all at once by default); ``max_jobs`` bounds one invocation.
+    Each job recomputes the pending slates from storage, so a resumed or
+    repeated call picks up exactly where the last committed runs row left.
     """
     ts_created = ts_created or utc_now()
+    ensure_checkpoint_dir(spark)
+    rows = runs = jobs = 0
+    while max_jobs is None or jobs < max_jobs:
+        chunk = next_pending_slates(requests, manifests, store, backfill_id, slates_per_job)
+        size = chunk.count()
+        if size == 0:
+            break
+        # Requested slates are a fixed-size scheduler table, so the chunk is
+        # broadcast; the season lets the picks scan skip other seasons.
+        keys = F.broadcast(chunk.select("run_id", "season"))
+        scored_before = store.read_picks().select("run_id", "season").join(keys, ["run_id", "season"], "left_semi")
+        unscored = chunk.join(scored_before, ["run_id", "season"], "left_anti")
+        slate_games = games_for_slates(games, unscored)
+        picks = project_picks(
+            baseline_predict(slate_games, config, carry=("run_id",)).withColumn(
+                "ts_created", timestamp_literal(ts_created)
+            )
+        )
+        rows += store_run(store, picks, chunk)
+        runs += size
+        jobs += 1
+    return RunReport(rows=rows, runs=runs)
+
+
+def next_pending_slates(
+    requests: DataFrame, manifests: DataFrame, store: PickStore, backfill_id: str, limit: int | None
+) -> DataFrame:
+    """The next pending slates by earliest request, with their run ids, frozen by a checkpoint.
+
+    Requested slates come from a fixed-size scheduler table, so ranking them
+    on one partition is bounded by the calendar. The checkpoint fixes the
+    list before the job writes, so later writes cannot shift it.
+    """
     pending = pending_slates(requests, manifests, store).withColumn(
         "run_id", derived_run_id(F.lit(backfill_id), F.col("season"), F.col("week"))
     )
-    # Requested slates come from a fixed-size scheduler table: ranking them
-    # on one partition is bounded by the calendar.
-    ordered = pending.withColumn(
-        "run_seq",
-        F.row_number().over(Window.orderBy("first_requested_at", "season", "week")),
-    ).persist()
-    try:
-        total = ordered.count()
-        size = slates_per_job or max(total, 1)
-        jobs = (total + size - 1) // size
-        if max_jobs is not None:
-            jobs = min(jobs, max_jobs)
-        rows = 0
-        runs = 0
-        for job in range(jobs):
-            chunk = ordered.where(
-                (F.col("run_seq") > job * size) & (F.col("run_seq") <= (job + 1) * size)
-            ).select("season", "week", "run_id")
-            stored_runs = store.read_picks().select("run_id").distinct()
-            finished = chunk.join(stored_runs, "run_id", "left_semi")
-            unscored = chunk.join(stored_runs, "run_id", "left_anti")
-            slate_games = games_for_slates(games, unscored)
-            picks = project_picks(
-                baseline_predict(slate_games, config, carry=("run_id",)).withColumn(
-                    "ts_created", timestamp_literal(ts_created)
-                )
-            )
-            rows += store_run(store, picks, unscored.unionByName(finished))
-            runs += chunk.count()
-        return RunReport(rows=rows, runs=runs)
-    finally:
-        ordered.unpersist()
+    ranked = pending.withColumn(
+        "run_seq", F.row_number().over(Window.orderBy("first_requested_at", "season", "week"))
+    )
+    if limit:
+        ranked = ranked.where(F.col("run_seq") <= limit)
+    return ranked.select("season", "week", "run_id").checkpoint(eager=True)
 
 
 __all__ = [

@@ -162,7 +162,7 @@ class PickStore:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            df = self.literal_frame(spark, [], schema)
+            df = literal_frame(self.spark, [], schema)
         return df.select(*S.PICK_EXPORT_COLUMNS)
 
 
