@@ -135,13 +135,18 @@ class PickStore:
 
         Rows are grouped by run so that each run lands in one file under
         ``exports/run=<run_id>/``; a run is one slate's picks. Exporting a run
-        again replaces its file and leaves other runs alone.
+        again replaces its file and leaves other runs alone. The number of
+        writer tasks is fixed rather than left to adaptive coalescing, which
+        would pack a small but many-run export into one task writing every
+        file in turn.
         """
         out = picks.select(
             *[iso_utc(c).alias(c) if c == "ts_created" else F.col(c) for c in S.PICK_EXPORT_COLUMNS]
         ).withColumn("run", F.col("run_id"))
+        spark = picks.sparkSession
+        writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         (
-            out.repartition("run")
+            out.repartition(writers, "run")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run")
@@ -150,13 +155,19 @@ class PickStore:
         )
 
     def read_exports(self) -> DataFrame:
-        """All exported CSV files parsed back, in export column order."""
-        schema = StructType([*EXPORT_SCHEMA.fields, StructField("run", StringType(), True)])
+        """All exported CSV files parsed back, in export column order.
+
+        Each file carries its run id as a column, so the folders are read
+        without partition discovery.
+        """
+        schema = EXPORT_SCHEMA
         try:
             df = (
                 self.spark.read.schema(schema)
                 .options(**CSV_OPTIONS)
                 .option("multiLine", "true")
+                .option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.csv")
                 .csv(self.exports_path)
             )
         except AnalysisException as err:
