@@ -70,3 +70,15 @@ def test_run_compare_matches_brute_force(spark, tables_root):
                     assert row[key] == pytest.approx(value, rel=1e-9, abs=1e-9), (sample, slate, key)
                 else:
                     assert row[key] == value, (sample, slate, key)
+
+
+def test_two_explicit_runs_compare_game_by_game(spark):
+    schema = "run_id string, game_id string, model_prob double, ev_percent double, stake_units double, grade string"
+    cand = spark.createDataFrame([("c", "g1", 0.6, 5.0, 1.0, "A"), ("c", "g2", 0.5, 0.5, 1.0, "C")], schema)
+    inc = spark.createDataFrame([("i", "g1", 0.55, 2.0, 1.0, "B"), ("i", "g3", 0.5, 0.0, 1.0, "C")], schema)
+    from slatework.operators.picks import compare_run_picks
+
+    rows = {r.game_id: r for r in compare_run_picks(cand, inc).collect()}
+    assert set(rows) == {"g1", "g2", "g3"}
+    assert (rows["g1"].candidate_grade, rows["g1"].incumbent_grade) == ("A", "B")
+    assert rows["g2"].incumbent_picks is None and rows["g3"].candidate_picks is None

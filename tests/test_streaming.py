@@ -65,3 +65,20 @@ def test_latest_board_and_hourly_survive_a_restart(spark, tmp_path, tables_root)
         .select("book", "window.start", "window.end", "n_quotes")
     )
     assert spark_rows(feed.hourly_counts_table(spark, work["hourly"]))[1] == spark_rows(expected_hourly)[1]
+
+
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from slatework.streaming.changelog import ChangelogTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = ChangelogTable(spark, str(tmp_path / "t"), ["k"], schema)
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2), ("a", 3)], schema), 1)
+    before = sorted(table.current().collect(), key=str)
+    assert sorted((r.k, r.v) for r in before if r.k) == [("a", 2), ("a", 3), ("b", 1)]
+    table.compact(2)
+    assert sorted(table.current().collect(), key=str) == before
+    table.write_batch(spark.createDataFrame([("b", 9)], schema), 3)
+    assert sorted((r.k, r.v) for r in table.current().collect() if r.k == "b") == [("b", 9)]
