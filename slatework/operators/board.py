@@ -25,8 +25,8 @@ COMPAT_COLUMNS = [
 ]
 
 
-def join_probabilities(latest: DataFrame, probs: DataFrame) -> DataFrame:
-    """Inner join of quotes to every probability row of equal game, market and line."""
+def join_probabilities(latest: DataFrame, probs: DataFrame, how: str = "inner", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Join quotes to every probability row of equal game, market and line (NULL line equal to NULL)."""
     q = latest.alias("q")
     p = probs.alias("p")
     cond = (
@@ -34,8 +34,8 @@ def join_probabilities(latest: DataFrame, probs: DataFrame) -> DataFrame:
         & (F.col("q.market") == F.col("p.market"))
         & F.col("q.line").eqNullSafe(F.col("p.line"))
     )
-    return q.join(p, cond, "inner").select(
-        "q.*", "p.model_prob", "p.model_version", "p.scored_at"
+    return q.join(p, cond, how).select(
+        "q.*", "p.model_prob", "p.model_version", "p.scored_at", *[f"p.{c}" for c in carry]
     )
 
 
@@ -48,6 +48,11 @@ def price_board(latest: DataFrame, probs: DataFrame, kelly_scale: float = 0.25)
     Kelly, and grade NO_PICK.
     """
     joined = join_probabilities(latest.where(odds.valid_price("price_american")), probs)
+    return standard_pricing(joined, kelly_scale)
+
+
+def standard_pricing(joined: DataFrame, kelly_scale: float = 0.25, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Board columns for quotes already joined to probabilities (standard convention)."""
     c = odds.clamp_probability("model_prob")
     b = odds.net_payoff("price_american")
     missing = F.col("model_prob").isNull() | F.isnan("model_prob")
@@ -60,8 +65,9 @@ def price_board(latest: DataFrame, probs: DataFrame, kelly_scale: float = 0.25)
         odds.fair_price("model_prob", "standard").alias("fair_price_american"),
         ev.alias("ev_percent"),
         kelly.alias("kelly_fraction"),
+        *keep,
     )
-    return priced.withColumn("grade", odds.grade("ev_percent")).select(*STANDARD_COLUMNS)
+    return priced.withColumn("grade", odds.grade("ev_percent")).select(*STANDARD_COLUMNS, *keep)
 
 
 def price_board_compat(latest: DataFrame, probs: DataFrame, kelly_scale: float = 0.25) -> DataFrame:

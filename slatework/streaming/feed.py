@@ -23,14 +23,13 @@ run the session with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from .. import schemas as S
+from ..functions import odds
 from ..functions.timefmt import utc_instant
 from ..operators import board
 from ..operators.quotes import LATEST_COLUMNS, QUOTE_KEY
@@ -106,27 +105,17 @@ def latest_quotes_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def board_rows(changed: DataFrame, probs: DataFrame) -> DataFrame:
-    """Board rows of changed quote keys, with a placeholder row for a key that has none.
+    """Board rows of changed quote keys, with unpriced rows for a key that has none.
 
-    A key whose newest quote has an unusable price, or no probability, gets
-    one unpriced row, so its earlier board rows are replaced by nothing.
+    One left join: a key whose newest quote has an unusable price, or that
+    no probability matches, keeps only unpriced rows, so its earlier board
+    rows are replaced by nothing. The batch is read once.
     """
-    priced = board.price_board(changed, probs).withColumn("priced", F.lit(True))
-    keys = changed.select(*QUOTE_KEY).alias("k")
-    has_rows = priced.select(*QUOTE_KEY).distinct().alias("p")
-    cond = [F.col(f"k.{c}").eqNullSafe(F.col(f"p.{c}")) for c in QUOTE_KEY]
-    empty = keys.join(has_rows, reduce(lambda a, b: a & b, cond), "left_anti").select(
-        *[F.col(f"k.{c}").alias(c) for c in QUOTE_KEY]
-    )
-    blanks = empty.select(
-        *[
-            F.col(f.name) if f.name in QUOTE_KEY else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in BOARD_SCHEMA.fields
-            if f.name != "priced"
-        ],
-        F.lit(False).alias("priced"),
-    )
-    return priced.select(*BOARD_SCHEMA.fieldNames()).unionByName(blanks.select(*BOARD_SCHEMA.fieldNames()))
+    matched = probs.withColumn("matched", F.lit(True))
+    joined = board.join_probabilities(changed, matched, "left", carry=("matched",))
+    priced = odds.valid_price("price_american") & F.col("matched").isNotNull()
+    rows = board.standard_pricing(joined, keep=("matched",)).withColumn("priced", priced)
+    return rows.select(*BOARD_SCHEMA.fieldNames())
 
 
 def start_price_board(spark: SparkSession, feed: DataFrame, probs: DataFrame, work_dir: str) -> StreamingQuery:
