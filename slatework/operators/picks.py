@@ -70,7 +70,8 @@ def run_summary(picks: DataFrame) -> DataFrame:
 
 def orphan_picks(picks: DataFrame, manifests: DataFrame) -> DataFrame:
     """Picks whose run id has no manifest (exact text, so '001' and '1' differ)."""
-    return picks.join(manifests.select("run_id"), "run_id", "left_anti").select(*S.PICK_COLUMNS)
+    known = manifests.select("run_id").distinct()
+    return picks.join(known, "run_id", "left_anti").select(*S.PICK_COLUMNS)
 
 
 def latest_runs_per_slate(manifests: DataFrame) -> DataFrame:
@@ -87,8 +88,10 @@ def latest_runs_per_slate(manifests: DataFrame) -> DataFrame:
 
 def latest_run_picks(picks: DataFrame, manifests: DataFrame) -> DataFrame:
     """Stored picks of each slate's most recent recorded run, repeats kept."""
+    # One run per slate: bounded by seasons x weeks, so it is broadcast and
+    # the picks are streamed once without a shuffle.
     latest = latest_runs_per_slate(manifests).select("run_id")
-    return picks.join(latest, "run_id", "left_semi").select(*S.PICK_COLUMNS)
+    return picks.join(F.broadcast(latest), "run_id", "left_semi").select(*S.PICK_COLUMNS)
 
 
 def compare_run_picks(candidate: DataFrame, incumbent: DataFrame) -> DataFrame:

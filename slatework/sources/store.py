@@ -182,13 +182,22 @@ def append_new_by_key(df: DataFrame, path: str, key: list[str], schema: StructTy
     """Append the rows whose key the table at ``path`` does not hold yet.
 
     Re-running the same batch, or resuming after a stop, adds nothing twice.
-    Only the key columns of the stored table are read for the anti-join.
+    Only the key columns of the stored table are read for the anti-join, and
+    with ``partition_by`` (whose values the key determines) only the partitions
+    the batch touches.
     With ``partition_by``, rows are range-partitioned by the partition
     columns and key first, so each task writes a few partition folders and
     a large partition is still split over several tasks.
     """
     spark = df.sparkSession
-    stored = read_or_empty(spark, path, schema).select(*key)
+    stored = read_or_empty(spark, path, schema)
+    if partition_by:
+        # Only partitions the batch touches can hold its keys; one row per
+        # partition value, so the list is broadcast and the stored scan is
+        # pruned to those partitions.
+        touched = df.select(*partition_by).distinct()
+        stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
+    stored = stored.select(*key)
     fresh = df.join(stored, key, "left_anti").select(*schema.fieldNames())
     if partition_by:
         order = [*partition_by, *[k for k in key if k not in partition_by]]
