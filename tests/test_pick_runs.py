@@ -58,23 +58,24 @@ def test_batch_gives_each_request_its_own_run(spark, tmp_path, tables_root):
     assert store.read_exports().count() == len(rows)
 
 
-def test_backfill_resumes_after_a_stop_without_duplicates(spark, tmp_path, tables_root):
+@pytest.mark.parametrize("stop_at", ["export_csv", "upsert_runs"])
+def test_backfill_resumes_after_a_stop_without_duplicates(spark, tmp_path, tables_root, stop_at):
     tables = f"{tables_root}/sf0.001"
     games, requests, manifests = schedule(spark, tables), slate_requests(spark, tables), run_manifests(spark, tables)
     store = PickStore(spark, str(tmp_path))
-    upsert = store.upsert_runs
+    step = getattr(store, stop_at)
     calls = {"n": 0}
 
-    def stop_on_second_job(runs):
+    def stop_on_second_job(frame):
         calls["n"] += 1
         if calls["n"] == 2:
-            raise RuntimeError("simulated stop between the picks append and the runs upsert")
-        upsert(runs)
+            raise RuntimeError(f"simulated stop at {stop_at}, after the picks append")
+        step(frame)
 
-    store.upsert_runs = stop_on_second_job
+    setattr(store, stop_at, stop_on_second_job)
     with pytest.raises(RuntimeError):
         run_backfill(spark, games, requests, manifests, store, "fill", slates_per_job=20)
-    store.upsert_runs = upsert
+    setattr(store, stop_at, step)
     run_backfill(spark, games, requests, manifests, store, "fill", slates_per_job=20)
 
     recorded = {(r.season, r.week) for r in manifests.collect() if r.season is not None}
@@ -84,6 +85,8 @@ def test_backfill_resumes_after_a_stop_without_duplicates(spark, tmp_path, table
     sizes = slate_sizes(spark, tables)
     picks = Counter((r.season, r.week) for r in store.read_picks().collect())
     assert picks == Counter({s: sizes.get(s, 0) or 1 for s in wanted})
+    exported = Counter((r.season, r.week) for r in store.read_exports().collect())
+    assert exported == picks
     # A third call finds nothing left to do.
     report = run_backfill(spark, games, requests, manifests, store, "fill", slates_per_job=20)
     assert report.rows == 0 and report.runs == 0
