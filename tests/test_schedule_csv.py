@@ -92,3 +92,17 @@ def test_ingest_splits_good_and_bad_and_reruns_add_nothing(spark, tmp_path):
         ("b.csv", 4): ["week"],
     }
     assert len(quarantine) == 4 and len(master) == 1
+
+
+def test_ingest_on_samples_lands_every_line_once_with_its_violations(spark, tmp_path, tables_root):
+    from slatework.functions.rules import game_rules
+    from slatework.operators.validation import with_violations
+    from slatework.plans import jobs
+
+    for sample in ("sf0.001", "odd"):
+        tables = f"{tables_root}/{sample}"
+        landed = jobs.schedule_ingest(spark, tables, str(tmp_path / sample))
+        expected = with_violations(parse_schedule_lines(schedule_files(spark, tables)), game_rules())
+        got = Counter(tuple(_norm(x) for x in r) for r in landed.collect())
+        want = Counter(tuple(_norm(x) for x in r) for r in expected.collect())
+        assert got == want, sample
