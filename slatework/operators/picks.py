@@ -178,3 +178,42 @@ def compare_consecutive_runs(picks: DataFrame, manifests: DataFrame) -> DataFram
         "mean_ev_change", "max_prob_change",
         F.coalesce(F.col("stake_change"), F.lit(0.0)).alias("stake_change"),
     )
+
+
+CLV_COLUMNS = [
+    "run_id", "game_id", "market", "line", "book", "price_american", "close_quote_id", "close_price",
+    "pick_implied", "close_implied", "clv",
+]
+
+
+def closing_line_value(picks: DataFrame, closing: DataFrame) -> DataFrame:
+    """Each stored pick against the closing quote of its game, market, line and book.
+
+    ``clv`` is the closing price's break-even probability minus the pick's:
+    positive when the pick was taken at a better price than the market
+    closed at. Picks without a closing quote keep NULLs. ``closing`` holds
+    one row per quote key, so each pick meets at most one closing quote.
+    """
+    c = closing.select(
+        "game_id", "market", "line", "book",
+        F.col("quote_id").alias("close_quote_id"), F.col("price_american").alias("close_price"),
+    ).alias("c")
+    p = picks.alias("p")
+    cond = (
+        (F.col("p.game_id") == F.col("c.game_id"))
+        & (F.col("p.market") == F.col("c.market"))
+        & F.col("p.line").eqNullSafe(F.col("c.line"))
+        & (F.col("p.book") == F.col("c.book"))
+    )
+    joined = p.join(c, cond, "left").select(
+        "p.run_id", "p.game_id", "p.market", "p.line", "p.book", "p.price_american", "c.close_quote_id",
+        "c.close_price",
+    )
+    pick_implied = odds.implied_probability("price_american")
+    close_implied = odds.implied_probability("close_price")
+    return joined.select(
+        *joined.columns,
+        pick_implied.alias("pick_implied"),
+        close_implied.alias("close_implied"),
+        (close_implied - pick_implied).alias("clv"),
+    ).select(*CLV_COLUMNS)

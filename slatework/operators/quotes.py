@@ -183,3 +183,16 @@ def quotes_after_kickoff(quotes: DataFrame, games: DataFrame) -> DataFrame:
     posted = quotes.select("quote_id", "game_id", "book", "quoted_at")
     late = posted.join(game_kickoffs(games), "game_id").where(F.col("quoted_at") >= F.col("kickoff"))
     return late.select("quote_id", "game_id", "book", "quoted_at", "kickoff").distinct()
+
+
+def closing_quotes(quotes: DataFrame, games: DataFrame) -> DataFrame:
+    """The closing quote of every (game_id, market, line, book): the latest usable quote
+    posted before its game's kickoff.
+
+    Games without a parsable kickoff have no closing quotes. Quotes are
+    joined to one kickoff row per game, then reduced to one row per key by
+    the same partial aggregation as ``latest_quotes``.
+    """
+    usable = quotes.where(odds.valid_price("price_american"))
+    before = usable.join(game_kickoffs(games), "game_id").where(F.col("quoted_at") < F.col("kickoff"))
+    return latest_quotes(before.drop("kickoff"))

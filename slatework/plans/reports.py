@@ -241,6 +241,12 @@ def latest_run_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return picks.latest_run_picks(T.pick_log(spark, tables_dir), T.run_manifests(spark, tables_dir))
 
 
+def pick_closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored pick against the closing quote of its game, market, line and book."""
+    closing = quotes.closing_quotes(T.odds_quotes(spark, tables_dir), T.schedule(spark, tables_dir))
+    return picks.closing_line_value(T.pick_log(spark, tables_dir), closing)
+
+
 def run_promote_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every slate's latest run against the run before it, before promoting it."""
     return picks.compare_consecutive_runs(T.pick_log(spark, tables_dir), T.run_manifests(spark, tables_dir))

@@ -410,3 +410,31 @@ SELECT write_seq, run_id, valid,
             THEN json_extract_string(js, '$.books[*]') END AS books
 FROM o
 """
+
+PICKS_AGAINST_CLOSING_QUOTE = f"""
+WITH parsed AS (
+    SELECT game_id,
+           coalesce(try_strptime(kickoff_utc_iso, '%Y-%m-%dT%H:%M:%SZ'),
+                    try_strptime(kickoff_utc_iso, '%Y-%m-%d %H:%M:%S'),
+                    try_strptime(kickoff_utc_iso, '%Y-%m-%dT%H:%M:%S+00:00')) AS kickoff
+    FROM schedule
+),
+k AS (SELECT game_id, max(kickoff) AS kickoff FROM parsed WHERE kickoff IS NOT NULL GROUP BY game_id),
+closing AS (
+    SELECT q.quote_id, q.game_id, q.market, q.line, q.book, q.price_american
+    FROM odds_quotes q JOIN k ON q.game_id = k.game_id
+    WHERE {VALID_PRICE} AND q.quoted_at < k.kickoff
+    QUALIFY row_number() OVER (PARTITION BY q.game_id, q.market, q.line, q.book
+                               ORDER BY q.quoted_at DESC, q.quote_id DESC) = 1
+),
+j AS (
+    SELECT p.run_id, p.game_id, p.market, p.line, p.book, p.price_american,
+           c.quote_id AS close_quote_id, c.price_american AS close_price
+    FROM pick_log p
+    LEFT JOIN closing c
+      ON p.game_id = c.game_id AND p.market = c.market AND p.line IS NOT DISTINCT FROM c.line AND p.book = c.book
+)
+SELECT *, {implied_sql("price_american")} AS pick_implied, {implied_sql("close_price")} AS close_implied,
+       {implied_sql("close_price")} - {implied_sql("price_american")} AS clv
+FROM j
+"""

@@ -49,6 +49,7 @@ READ_ONLY = [
     ("latest_run_picks", reports.latest_run_picks, reports_sql.PICKS_OF_LATEST_RUN_PER_SLATE),
     ("manifests_conform", reports.manifests_conform, reports_sql.MANIFESTS_WITH_DEFAULTS),
     ("manifest_settings_parse", reports.manifest_settings_parse, reports_sql.MANIFEST_SETTINGS_FIELDS),
+    ("pick_closing_line_value", reports.pick_closing_line_value, reports_sql.PICKS_AGAINST_CLOSING_QUOTE),
 ]
 
 WRITING = [
