@@ -79,31 +79,25 @@ def runs_rows(runs: DataFrame, started_at: datetime) -> DataFrame:
     )
 
 
-def store_run(
-    store: PickStore,
-    picks: DataFrame,
-    runs: DataFrame,
-    started_at: datetime | None = None,
-    export_stored: bool = False,
-) -> int:
+def store_run(store: PickStore, picks: DataFrame, runs: DataFrame, started_at: datetime | None = None) -> int:
     """Gate the picks, then append them, export them, and upsert the runs rows last.
 
     Raises ``InvalidBatch`` before any write when a pick breaks the schema.
-    With ``export_stored`` the export covers every stored pick of ``runs``
-    (read back after the append), so runs whose picks were stored by an
-    earlier, interrupted attempt are exported too; an export replaces a
-    run's file, so exporting again is harmless. Returns the picks appended.
+    A run whose picks are already stored (an earlier attempt committed its
+    append, then stopped) is not appended again, so re-running a run never
+    stores its picks twice. The export covers every stored pick of ``runs``,
+    read back after the append; exporting a run replaces its file.
+    Returns the number of picks appended.
     """
     picks = picks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gate_picks(picks)
-        rows = store.append_picks(picks)
-        if export_stored:
-            # One row per run of this job: bounded by the job's slate count.
-            keys = F.broadcast(runs.select("run_id", "season"))
-            store.export_csv(store.read_picks().join(keys, ["run_id", "season"], "left_semi"))
-        else:
-            store.export_csv(picks)
+        # One row per run of this job: bounded by the job's slate requests.
+        keys = F.broadcast(runs.select("run_id", "season").distinct())
+        stored = store.read_picks().select("run_id", "season").join(keys, ["run_id", "season"], "left_semi")
+        fresh = picks.join(stored.distinct(), ["run_id", "season"], "left_anti")
+        rows = store.append_picks(fresh)
+        store.export_csv(store.read_picks().join(keys, ["run_id", "season"], "left_semi"))
         store.upsert_runs(runs_rows(runs, started_at or utc_now()))
     finally:
         picks.unpersist()
@@ -254,7 +248,7 @@ def run_backfill(
                 "ts_created", timestamp_literal(ts_created)
             )
         )
-        rows += store_run(store, picks, chunk, export_stored=True)
+        rows += store_run(store, picks, chunk)
         runs += size
         jobs += 1
     return RunReport(rows=rows, runs=runs)

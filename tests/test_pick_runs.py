@@ -90,3 +90,13 @@ def test_backfill_resumes_after_a_stop_without_duplicates(spark, tmp_path, table
     # A third call finds nothing left to do.
     report = run_backfill(spark, games, requests, manifests, store, "fill", slates_per_job=20)
     assert report.rows == 0 and report.runs == 0
+
+
+def test_rerunning_a_run_stores_its_picks_once(spark, tmp_path, tables_root):
+    store = PickStore(spark, str(tmp_path))
+    games = schedule(spark, f"{tables_root}/sf0.001")
+    first, _ = run_preslate(spark, games, store, 2025, 3, "again", "2025-09-21 12:00:00")
+    second, _ = run_preslate(spark, games, store, 2025, 3, "again", "2025-09-21 12:00:00")
+    assert first.rows >= 1 and second.rows == 0
+    assert store.read_picks().count() == first.rows == store.read_exports().count()
+    assert store.read_runs().count() == 1
