@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions import odds
+from .hotkeys import ROWS_PER_SPLIT, split_join
 from .runs import latest_manifest_writes
 
 # Relative tolerance when comparing a stored EV with its recomputed value.
@@ -68,10 +69,15 @@ def run_summary(picks: DataFrame) -> DataFrame:
     )
 
 
-def orphan_picks(picks: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Picks whose run id has no manifest (exact text, so '001' and '1' differ)."""
+def orphan_picks(picks: DataFrame, manifests: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Picks whose run id has no manifest (exact text, so '001' and '1' differ).
+
+    A run holding many picks is spread over several anti-join tasks.
+    """
     known = manifests.select("run_id").distinct()
-    return picks.join(known, "run_id", "left_anti").select(*S.PICK_COLUMNS)
+    return split_join(picks, known, ["run_id"], "left_anti", rows_per_split=rows_per_split).select(
+        *S.PICK_COLUMNS
+    )
 
 
 def latest_runs_per_slate(manifests: DataFrame) -> DataFrame:
@@ -186,28 +192,22 @@ CLV_COLUMNS = [
 ]
 
 
-def closing_line_value(picks: DataFrame, closing: DataFrame) -> DataFrame:
+def closing_line_value(picks: DataFrame, closing: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Each stored pick against the closing quote of its game, market, line and book.
 
     ``clv`` is the closing price's break-even probability minus the pick's:
     positive when the pick was taken at a better price than the market
     closed at. Picks without a closing quote keep NULLs. ``closing`` holds
-    one row per quote key, so each pick meets at most one closing quote.
+    one row per quote key, so each pick meets at most one closing quote; a
+    key with very many picks is spread over several join tasks.
     """
     c = closing.select(
         "game_id", "market", "line", "book",
         F.col("quote_id").alias("close_quote_id"), F.col("price_american").alias("close_price"),
-    ).alias("c")
-    p = picks.alias("p")
-    cond = (
-        (F.col("p.game_id") == F.col("c.game_id"))
-        & (F.col("p.market") == F.col("c.market"))
-        & F.col("p.line").eqNullSafe(F.col("c.line"))
-        & (F.col("p.book") == F.col("c.book"))
-    )
-    joined = p.join(c, cond, "left").select(
-        "p.run_id", "p.game_id", "p.market", "p.line", "p.book", "p.price_american", "c.close_quote_id",
-        "c.close_price",
+    )
+    p = picks.select("run_id", "game_id", "market", "line", "book", "price_american")
+    joined = split_join(
+        p, c, ["game_id", "market", "line", "book"], "left", null_safe=("line",), rows_per_split=rows_per_split
     )
     pick_implied = odds.implied_probability("price_american")
     close_implied = odds.implied_probability("close_price")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import odds
 from ..functions.timefmt import parse_kickoff, seconds_between
+from .hotkeys import ROWS_PER_SPLIT, split_join
 
 # A quote's identity on the board: text compared exactly; a NULL line
 # groups with NULL lines.
@@ -174,25 +175,29 @@ def game_kickoffs(games: DataFrame) -> DataFrame:
     )
 
 
-def quotes_after_kickoff(quotes: DataFrame, games: DataFrame) -> DataFrame:
+def quotes_after_kickoff(quotes: DataFrame, games: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Distinct quotes posted at or after their game's kickoff.
 
-    The kickoff side is one row per game; the join filter keeps few rows,
-    and re-deliveries are collapsed only on that small result.
+    The kickoff side is one row per game, and a hot game's quotes are
+    spread over several join tasks; the join filter keeps few rows, and
+    re-deliveries are collapsed only on that small result.
     """
     posted = quotes.select("quote_id", "game_id", "book", "quoted_at")
-    late = posted.join(game_kickoffs(games), "game_id").where(F.col("quoted_at") >= F.col("kickoff"))
+    joined = split_join(posted, game_kickoffs(games), ["game_id"], rows_per_split=rows_per_split)
+    late = joined.where(F.col("quoted_at") >= F.col("kickoff"))
     return late.select("quote_id", "game_id", "book", "quoted_at", "kickoff").distinct()
 
 
-def closing_quotes(quotes: DataFrame, games: DataFrame) -> DataFrame:
+def closing_quotes(quotes: DataFrame, games: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """The closing quote of every (game_id, market, line, book): the latest usable quote
     posted before its game's kickoff.
 
     Games without a parsable kickoff have no closing quotes. Quotes are
-    joined to one kickoff row per game, then reduced to one row per key by
-    the same partial aggregation as ``latest_quotes``.
+    joined to one kickoff row per game, a hot game's quotes spread over
+    several tasks, then reduced to one row per key by the same partial
+    aggregation as ``latest_quotes``.
     """
     usable = quotes.where(odds.valid_price("price_american"))
-    before = usable.join(game_kickoffs(games), "game_id").where(F.col("quoted_at") < F.col("kickoff"))
+    joined = split_join(usable, game_kickoffs(games), ["game_id"], rows_per_split=rows_per_split)
+    before = joined.where(F.col("quoted_at") < F.col("kickoff"))
     return latest_quotes(before.drop("kickoff"))
