@@ -9,6 +9,9 @@ Two entry points:
   of a line are parsed by Spark's own CSV parser (``from_csv``).
 * ``read_schedule_csv`` reads CSV files from a folder with Spark's CSV
   reader, for files that share one header.
+* ``read_schedule_folder`` reads every CSV file under a folder as text
+  lines, each file with its own header, and binds the fields the same way
+  as ``parse_schedule_lines``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..operators.hotkeys import ROWS_PER_SPLIT, split_join
 
 # RFC 4180 fields: double quotes enclose a field and a doubled quote inside
 # is one quote; spaces are kept exactly.
@@ -57,7 +61,8 @@ def header_width(lines: DataFrame) -> int:
     return max(int(widest or 0), len(S.GAME_COLUMNS))
 
 
-def parse_schedule_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
+def parse_schedule_lines(lines: DataFrame, width: int | None = None,
+                         rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Typed game rows from landed CSV lines, matched by each file's header names.
 
     Line 1 of a file is its header and empty lines are skipped; columns
@@ -65,6 +70,7 @@ def parse_schedule_lines(lines: DataFrame, width: int | None = None) -> DataFram
     of fields parsed per line (by default the widest header); a field past
     the header's end is never needed, since only header positions are read.
     One row per data line, repeated lines kept, with file_name and line_no.
+    A file holding most of the lines is spread over several join tasks.
     """
     if width is None:
         width = header_width(lines)
@@ -74,13 +80,62 @@ def parse_schedule_lines(lines: DataFrame, width: int | None = None) -> DataFram
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "file_name", "line_no", _fields(F.col("text"), width).alias("fields")
     )
-    joined = data.join(headers, "file_name")
+    joined = split_join(data, headers, ["file_name"], rows_per_split=rows_per_split)
+    return _bind_game_columns(joined).select(
+        *S.GAME_COLUMNS, "file_name", F.col("line_no").cast("int").alias("line_no")
+    )
+
+
+def _bind_game_columns(joined: DataFrame) -> DataFrame:
+    """The seven typed game columns from ``fields`` by the position of each name in ``header``."""
     columns = []
     for name in S.GAME_COLUMNS:
         pos = F.array_position("header", name).cast("int")
         raw = F.when(pos > 0, F.try_element_at("fields", pos))
         columns.append(typed_game_value(name, raw).cast(S.GAME[name].dataType).alias(name))
-    return joined.select(*columns, "file_name", F.col("line_no").cast("int").alias("line_no"))
+    return joined.select("*", *columns)
+
+
+def read_schedule_folder(spark: SparkSession, path: str, width: int | None = None,
+                         rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Games from every CSV file under ``path``, each file matched by its own header names.
+
+    Files are read as text lines, split across tasks as any text file is.
+    A file's header is its first line: the lowest row id among the lines of
+    the file's first block, since a block's lines are read in order. The
+    header of each file is then joined to the file's other lines; a file
+    with most of the lines is spread over several join tasks. Empty lines
+    are skipped, repeated lines kept; ``file_name`` is the path of the file.
+    Records must not span lines (no line breaks inside quoted fields).
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("text"),
+        )
+    )
+    first = (
+        lines.where(F.col("block_start") == 0)
+        .groupBy("file_name")
+        .agg(F.min(F.struct("line_id", "text")).alias("first"))
+        .select("file_name", F.col("first.line_id").alias("header_id"), F.col("first.text").alias("header_text"))
+    )
+    if width is None:
+        widest = first.agg(F.max(F.size(F.split("header_text", ",", -1))).alias("w")).first()["w"]
+        width = max(int(widest or 0), len(S.GAME_COLUMNS))
+    body = lines.where(F.col("text") != "").select("file_name", "line_id", "text")
+    joined = split_join(body, first, ["file_name"], rows_per_split=rows_per_split).where(
+        F.col("line_id") != F.col("header_id")
+    )
+    parsed = joined.select(
+        "file_name",
+        _fields(F.col("text"), width).alias("fields"),
+        _fields(F.col("header_text"), width).alias("header"),
+    )
+    return _bind_game_columns(parsed).select(*S.GAME_COLUMNS, "file_name")
 
 
 def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
