@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import pick_rules
 from ..operators.model import ModelConfig
+from ..operators.quotes import latest_quotes
 from ..operators.runs import runs_from_manifests
 from ..operators.validation import InvalidBatch, gate, invalid_rows
 from ..session import new_work_dir
@@ -125,7 +126,20 @@ def quotes_ingest(spark: SparkSession, tables_dir: str, store_root: str | None =
     return landing.landed()
 
 
+def quotes_history_latest(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Land the odds feed, then keep the newest quote per key read from the landed history.
+
+    Quarantined quotes (no game, market, price or book) never reach the
+    history, so a key's newest quote here is its newest valid one, which the
+    board can price. Landing again into the same store adds nothing, so the
+    table can be refreshed after every landing.
+    """
+    landing = QuoteLanding(spark, store_root or new_work_dir(spark, "quotes_history_latest"))
+    landing.ingest(T.odds_quotes(spark, tables_dir))
+    return latest_quotes(landing.history())
+
+
 __all__ = [
     "picks_append", "picks_export_csv", "picks_gate", "preslate", "preslate_backfill_resume",
-    "preslate_batch", "quotes_ingest", "runs_upsert", "schedule_ingest",
+    "preslate_batch", "quotes_history_latest", "quotes_ingest", "runs_upsert", "schedule_ingest",
 ]

@@ -65,3 +65,13 @@ SELECT DISTINCT quote_id, game_id, market, line, price_american, book, quoted_at
        {violations_sql(QUOTE_CHECKS)} AS violations
 FROM odds_quotes
 """
+
+LATEST_LANDED_QUOTE_PER_KEY = """
+WITH landed AS (
+    SELECT DISTINCT quote_id, game_id, market, line, price_american, book, quoted_at
+    FROM odds_quotes
+    WHERE game_id IS NOT NULL AND market IS NOT NULL AND price_american IS NOT NULL AND book IS NOT NULL
+)
+SELECT * FROM landed
+QUALIFY row_number() OVER (PARTITION BY game_id, market, line, book ORDER BY quoted_at DESC, quote_id DESC) = 1
+"""

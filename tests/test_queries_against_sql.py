@@ -59,6 +59,7 @@ WRITING = [
     ("picks_gate", jobs.picks_gate, jobs_sql.REFUSED_PICKS),
     ("runs_upsert", jobs.runs_upsert, jobs_sql.RUNS_FROM_LAST_MANIFEST_WRITE),
     ("quotes_ingest", jobs.quotes_ingest, jobs_sql.LANDED_QUOTES),
+    ("quotes_history_latest", jobs.quotes_history_latest, jobs_sql.LATEST_LANDED_QUOTE_PER_KEY),
     ("quotes_latest_stream", feed.quotes_latest_stream, feed_sql.LATEST_QUOTE_PER_KEY_STREAMED),
     ("price_board_stream", feed.price_board_stream, feed_sql.PRICE_BOARD_STREAMED),
     ("quotes_hourly_counts_stream", feed.quotes_hourly_counts_stream, feed_sql.DISTINCT_QUOTES_PER_BOOK_AND_HOUR),
