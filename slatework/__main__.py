@@ -14,6 +14,7 @@ import argparse
 
 from .plans import jobs, reports
 from .session import build_session
+from .sources.schedule_csv import read_schedule_folder
 from .streaming import feed
 
 JOBS = {
@@ -23,6 +24,8 @@ JOBS = {
     "quotes_latest_stream": feed.quotes_latest_stream,
     "price_board_stream": feed.price_board_stream,
     "quotes_hourly_counts_stream": feed.quotes_hourly_counts_stream,
+    # Takes a folder of schedule CSV files in place of the tables folder.
+    "schedule_csv_folder": read_schedule_folder,
 }
 
 
