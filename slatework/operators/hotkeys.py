@@ -13,8 +13,10 @@ hot keys in the plan instead:
   order. At most ``max_hot_keys`` rows, so they are broadcast, and every
   recomputation picks the same keys.
 * A hot key with n rows gets ceil(n / rows_per_split) splits. Each large
-  row of that key goes to one split by a hash of its own columns, which is
-  deterministic: a retried task sends every row to the same split.
+  row of that key goes to one split by a hash of its own columns and of
+  the input partition it was read in, so identical copies of one row read
+  in different partitions spread too. Both are fixed for a given input
+  partition: a retried task sends every row to the same split.
 * The other input's rows of a hot key are copied once per split; every
   other key has split 0 alone.
 
@@ -75,6 +77,13 @@ def _with_splits(df: DataFrame, hot: DataFrame, keys: list[str], null_safe: set[
     return joined.select("_d.*", F.coalesce(F.col(f"_h.{_SPLITS}"), F.lit(1)).alias(_SPLITS))
 
 
+def spread_rows(large: DataFrame, hot: DataFrame, keys: list[str], null_safe: set[str]) -> DataFrame:
+    """``large`` with the split each row goes to: 0 for keys that are not hot."""
+    origin = F.xxhash64(*[F.col(c) for c in large.columns], F.spark_partition_id())
+    tagged = _with_splits(large, hot, keys, null_safe)
+    return tagged.withColumn(_SPLIT, F.pmod(origin, F.col(_SPLITS)).cast("int"))
+
+
 def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "inner", *,
                null_safe: tuple[str, ...] = (), rows_per_split: int = ROWS_PER_SPLIT,
                max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
@@ -91,10 +100,7 @@ def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "
     safe = set(null_safe)
     hot = hot_keys(large, keys, rows_per_split, max_hot_keys)
 
-    tagged = _with_splits(large, hot, keys, safe)
-    spread = tagged.withColumn(
-        _SPLIT, F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.col(_SPLITS)).cast("int")
-    )
+    spread = spread_rows(large, hot, keys, safe)
     copies = _with_splits(other, hot, keys, safe).withColumn(
         _SPLIT, F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from slatework.operators import picks, quotes
-from slatework.operators.hotkeys import hot_keys, split_join
+from slatework.operators.hotkeys import hot_keys, split_join, spread_rows
 from slatework.sources import tables as T
 
 LARGE = StructType([
@@ -56,6 +56,15 @@ def test_hot_keys_are_bounded_and_ordered(spark):
     assert hot_keys(large, ["k"], rows_per_split=1, max_hot_keys=1).count() == 1
 
 
+def test_identical_copies_read_in_different_partitions_spread(spark):
+    # Made-up rows: one row delivered 400 times, read in eight partitions.
+    copies = spark.createDataFrame([("hot", 1.0, 7)] * 400, LARGE).repartition(8)
+    hot = hot_keys(copies, ["k"], rows_per_split=50)
+    spread = spread_rows(copies, hot, ["k"], set())
+    splits = spread.groupBy("_hot_split").count().collect()
+    assert len(splits) > 1 and sum(r["count"] for r in splits) == 400
+
+
 def test_hot_game_is_split_and_results_do_not_change(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     feed, games = T.odds_quotes(spark, tables), T.schedule(spark, tables)
