@@ -10,8 +10,9 @@ hot keys in the plan instead:
 
 * The hottest keys of the large input come from a count per key, reduced
   map-side before its shuffle, and a top-k by that count in a fixed total
-  order. At most ``max_hot_keys`` rows, so they are broadcast, and every
-  recomputation picks the same keys.
+  order. The list has at most ``max_hot_keys`` rows; it is gathered once
+  on the driver, as any broadcast is, so both inputs see the same keys and
+  the count runs once. With no hot key the join is an ordinary join.
 * A hot key with n rows gets ceil(n / rows_per_split) splits. Each large
   row of that key goes to one split by a hash of its own columns and of
   the input partition it was read in, so identical copies of one row read
@@ -30,6 +31,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # Rows of one key a single join task should take at most.
 ROWS_PER_SPLIT = 1_000_000
@@ -98,7 +100,16 @@ def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "
         raise ValueError(f"how must be one of {_HOWS}, not {how!r}")
     keys = list(keys)
     safe = set(null_safe)
-    hot = hot_keys(large, keys, rows_per_split, max_hot_keys)
+    left_cols = [F.col(f"_l.{c}") for c in large.columns]
+    right_cols = [F.col(f"_o.{c}") for c in other.columns if c not in keys]
+    found = hot_keys(large, keys, rows_per_split, max_hot_keys).collect()
+    if not found:
+        joined = large.alias("_l").join(other.alias("_o"), _key_condition("_l", "_o", keys, safe), how)
+        return joined.select(*left_cols) if how in ("left_semi", "left_anti") else joined.select(
+            *left_cols, *right_cols
+        )
+    hot_schema = StructType([*[large.schema[k] for k in keys], StructField(_SPLITS, IntegerType(), False)])
+    hot = large.sparkSession.createDataFrame(found, hot_schema)
 
     spread = spread_rows(large, hot, keys, safe)
     copies = _with_splits(other, hot, keys, safe).withColumn(
@@ -107,8 +118,6 @@ def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "
 
     cond = _key_condition("_l", "_o", keys, safe) & (F.col(f"_l.{_SPLIT}") == F.col(f"_o.{_SPLIT}"))
     joined = spread.alias("_l").join(copies.alias("_o"), cond, how)
-    left_cols = [F.col(f"_l.{c}") for c in large.columns]
     if how in ("left_semi", "left_anti"):
         return joined.select(*left_cols)
-    right_cols = [F.col(f"_o.{c}") for c in other.columns if c not in keys]
     return joined.select(*left_cols, *right_cols)
