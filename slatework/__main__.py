@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit --py-files slatework.zip -m slatework price_board /data/tables --out /data/out/board
+    spark-submit --py-files slatework.zip scripts/run_job.py price_board /data/tables --out /data/out/board
     python -m slatework preslate /data/tables --out /data/out/picks --master local[8]
 
 The result is written as Parquet (``--format csv`` for CSV). Jobs that
