@@ -20,6 +20,10 @@ hot keys in the plan instead:
   partition: a retried task sends every row to the same split.
 * The other input's rows of a hot key are copied once per split; every
   other key has split 0 alone.
+* A row whose key is NULL in a column that is not NULL-safe matches
+  nothing, so when such rows are hot they are spread over many splits
+  with no copies on the other side; a left or anti join keeps them
+  unmatched, as an ordinary join does.
 
 The join is then an ordinary equi-join on (keys, split). Keys beyond the
 top-k stay whole, so the result is exact whatever the limits.
@@ -37,6 +41,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 ROWS_PER_SPLIT = 1_000_000
 # Most keys split per join; bounds the broadcast list of hot keys.
 MAX_HOT_KEYS = 10_000
+# Splits for hot rows whose NULL key can match nothing.
+UNMATCHABLE_SPLITS = 1024
 
 _SPLITS = "_hot_splits"
 _SPLIT = "_hot_split"
@@ -83,7 +89,9 @@ def spread_rows(large: DataFrame, hot: DataFrame, keys: list[str], null_safe: se
     """``large`` with the split each row goes to: 0 for keys that are not hot."""
     origin = F.xxhash64(*[F.col(c) for c in large.columns], F.spark_partition_id())
     tagged = _with_splits(large, hot, keys, null_safe)
-    return tagged.withColumn(_SPLIT, F.pmod(origin, F.col(_SPLITS)).cast("int"))
+    unmatchable = reduce(lambda x, y: x | y, [F.col(k).isNull() for k in keys if k not in null_safe], F.lit(False))
+    split = F.when(unmatchable, F.pmod(origin, F.lit(UNMATCHABLE_SPLITS))).otherwise(F.pmod(origin, F.col(_SPLITS)))
+    return tagged.withColumn(_SPLIT, split.cast("int"))
 
 
 def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "inner", *,

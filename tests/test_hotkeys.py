@@ -65,6 +65,18 @@ def test_identical_copies_read_in_different_partitions_spread(spark):
     assert len(splits) > 1 and sum(r["count"] for r in splits) == 400
 
 
+def test_hot_null_keys_spread_and_stay_unmatched(spark):
+    # Made-up rows: most keys are NULL; a NULL key matches nothing unless NULL-safe.
+    rows = [(None, 1.0, i % 5) for i in range(300)] + [("k1", 1.0, 1), ("k1", 1.0, 2)]
+    large = spark.createDataFrame(rows, LARGE).repartition(4)
+    other = spark.createDataFrame([(None, 1.0, "n"), ("k1", 1.0, "a")], OTHER)
+    hot = hot_keys(large, ["k"], rows_per_split=20)
+    assert spread_rows(large, hot, ["k"], set()).select("_hot_split").distinct().count() > 1
+    for how, want in (("left", 302), ("left_anti", 300), ("inner", 2), ("left_semi", 2)):
+        assert split_join(large, other, ["k"], how, rows_per_split=20).count() == want, how
+    assert split_join(large, other, ["k"], "inner", null_safe=("k",), rows_per_split=20).count() == 302
+
+
 def test_hot_game_is_split_and_results_do_not_change(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     feed, games = T.odds_quotes(spark, tables), T.schedule(spark, tables)
