@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from slatework.operators.quotes import quotes_after_kickoff
 from slatework.plans import reports
 from slatework.sources.store import PickStore
-from slatework.sources.tables import pick_log
+from slatework.sources.tables import odds_quotes, pick_log, schedule
 
 from test_queries_against_sql import READ_ONLY
 
@@ -41,3 +42,16 @@ def test_season_filter_prunes_picks_partitions(spark, tmp_path, tables_root):
     store.append_picks(pick_log(spark, f"{tables_root}/sf0.001"))
     plan = plan_of(store.read_picks().where(F.col("season") == 2025))
     assert "PartitionFilters: [isnotnull(season" in plan and "(season#" in plan
+
+
+def test_hot_game_is_shuffled_by_game_and_split(spark, tables_root):
+    tables = f"{tables_root}/sf0.001"
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = quotes_after_kickoff(odds_quotes(spark, tables), schedule(spark, tables), rows_per_split=50)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(game_id" in line]
+    assert any("_hot_split" in line for line in exchanges), exchanges
