@@ -78,7 +78,15 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path):
     table.write_batch(spark.createDataFrame([("a", 2), ("a", 3)], schema), 1)
     before = sorted(table.current().collect(), key=str)
     assert sorted((r.k, r.v) for r in before if r.k) == [("a", 2), ("a", 3), ("b", 1)]
-    table.compact(2)
+    assert table.compact() == 1
     assert sorted(table.current().collect(), key=str) == before
-    table.write_batch(spark.createDataFrame([("b", 9)], schema), 3)
-    assert sorted((r.k, r.v) for r in table.current().collect() if r.k == "b") == [("b", 9)]
+    assert table.compact() == 1
+    # The stream's next batch id follows the last one written.
+    table.write_batch(spark.createDataFrame([("b", 9)], schema), 2)
+    after = sorted((r.k, r.v) for r in table.current().collect() if r.k)
+    assert after == [("a", 2), ("a", 3), ("b", 9)]
+    assert [r.v for r in table.current().collect() if r.k is None] == [1]
+    plan = table.changes()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "batch_id" in plan and "> 1)" in plan
+    assert table.compact() == 2
+    assert sorted((r.k, r.v) for r in table.current().collect() if r.k) == after
