@@ -24,6 +24,7 @@ JOBS = {
     "quotes_latest_stream": feed.quotes_latest_stream,
     "price_board_stream": feed.price_board_stream,
     "quotes_hourly_counts_stream": feed.quotes_hourly_counts_stream,
+    "compact_latest_quotes": feed.compact_latest_quotes,
     # Takes a folder of schedule CSV files in place of the tables folder.
     "schedule_csv_folder": read_schedule_folder,
 }

@@ -168,6 +168,19 @@ def quotes_latest_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     return latest_quotes_table(spark, work)
 
 
+def compact_latest_quotes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the landed feed into the latest-quote table, fold its batches into a snapshot, read it back.
+
+    The table read after compaction starts from the snapshot, so its reads
+    no longer grow with the number of micro-batches written before it.
+    """
+    ensure_checkpoint_dir(spark)
+    work = work_dir or new_work_dir(spark, "compact_latest_quotes")
+    _run(start_latest_quotes(spark, quote_feed(spark, tables_dir), work))
+    ChangelogTable(spark, f"{work}/latest", QUOTE_KEY, LATEST_SCHEMA).compact()
+    return latest_quotes_table(spark, work)
+
+
 def price_board_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the landed feed into the price board; returns the board once caught up."""
     ensure_checkpoint_dir(spark)
