@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -29,8 +32,13 @@ def _frames(spark):
     return spark.createDataFrame(rows, LARGE), spark.createDataFrame(other, OTHER)
 
 
+def _same(value):
+    """NaN as a marker, so rows holding NaN compare equal."""
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
+
+
 def _bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple(_same(v) for v in r) for r in df.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -94,3 +102,29 @@ def test_hot_game_is_split_and_results_do_not_change(spark, tables_root):
     assert _bag(picks.closing_line_value(stored, closing, rows_per_split=2)) == _bag(
         picks.closing_line_value(stored, closing)
     )
+
+
+_KEYS = st.sampled_from(["a", "b", "c", None])
+_LINES = st.sampled_from([1.0, 2.0, None, float("nan")])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    large_rows=st.lists(st.tuples(_KEYS, _LINES, st.integers(0, 3)), min_size=0, max_size=40),
+    other_rows=st.lists(st.tuples(_KEYS, _LINES, st.sampled_from(["x", "y"])), min_size=0, max_size=6),
+    rows_per_split=st.integers(1, 8),
+    null_safe=st.booleans(),
+)
+def test_split_join_equals_plain_join_on_random_rows(spark, large_rows, other_rows, rows_per_split, null_safe):
+    # Made-up rows drawn at random: repeated rows, NULL and NaN keys.
+    large = spark.createDataFrame(large_rows, LARGE)
+    other = spark.createDataFrame(other_rows, OTHER)
+    safe = ("k", "line") if null_safe else ()
+    l, o = large.alias("l"), other.alias("o")
+    eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
+    cond = eq(F.col("l.k"), F.col("o.k")) & eq(F.col("l.line"), F.col("o.line"))
+    for how in ("inner", "left", "left_anti"):
+        plain = l.join(o, cond, how)
+        plain = plain.select("l.*") if how == "left_anti" else plain.select("l.*", "o.w")
+        split = split_join(large, other, ["k", "line"], how, null_safe=safe, rows_per_split=rows_per_split)
+        assert _bag(split) == _bag(plain), how
