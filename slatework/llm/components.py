@@ -8,22 +8,32 @@ from pyspark.sql import functions as F
 from .tables import written
 
 
+def _towards_least(links: DataFrame) -> DataFrame:
+    """``links`` (node, other) with ``least``, the smallest of a node's others and itself; one exchange serves both uses."""
+    dealt = links.repartition("node")
+    least = dealt.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
+    return dealt.join(least, "node")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable, itself included.
 
-    Each round passes the smallest label to neighbours and then follows labels
-    to their own label, so chains shorten by half or more. Labels are written
-    after each round. Links may repeat, point both ways or to themselves.
+    Each round hangs a node's larger neighbours, then its smaller ones, on the
+    smallest node it knows. This ends with one star for each component, after
+    few rounds also for long chains. Links are written after each round. They
+    may repeat, point both ways or to themselves.
     """
-    both = written(links.union(links.select("b", "a")).distinct().toDF("node", "other"), "links")
-    labels = written(both.groupBy("node").agg(F.min(F.least("node", "other")).alias("component")), "labels")
+    links = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
+    alone, links = links.where("node = other"), links.where("node <> other")
+    before = None
     while True:
-        near = both.join(labels.select(F.col("node").alias("other"), F.col("component").alias("_c")), "other")
-        near = near.groupBy("node").agg(F.min("_c").alias("_near"))
-        lower = labels.join(near, "node").select("node", "component", F.least("component", "_near").alias("_low"))
-        jump = labels.select(F.col("node").alias("_low"), F.col("component").alias("_far"))
-        new = written(lower.join(jump, "_low").select(
-            "node", F.least("_low", "_far").alias("component"), (F.least("_low", "_far") < F.col("component")).alias("changed")), "labels")
-        labels = new.drop("changed")
-        if new.where("changed").isEmpty():
-            return labels
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if state == before:
+            found = links.union(links.select("other", "other")).union(alone.select("node", "other")).toDF("node", "component")
+            return found.groupBy("node").agg(F.min("component").alias("component"))
+        before = state
+        both = links.union(links.select("other", "node"))
+        larger = _towards_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        hung = F.array(F.struct("node", F.col("least").alias("other")), F.struct(F.col("other").alias("node"), F.col("least").alias("other")))
+        smaller = _towards_least(larger).select(F.explode(hung).alias("l")).select("l.*").where("node <> other")
+        links = written(smaller.distinct(), "links")

@@ -33,8 +33,12 @@ PERCENT = 80
 BANDS, BAND_ROWS = 32, 4
 #: Coordinates of a point.
 GROUPS = 32
-#: Texts of a gathering that one task searches, and how many of them stand in every part.
-PART, COMMON = 2_000, 16
+#: Texts, and shingles of all its texts, that one task searches; a larger gathering is split.
+PART_TEXTS, PART_SHINGLES = 10_000, 4_000_000
+#: Texts of a split gathering that stand in each of its parts.
+COMMON = 16
+#: Bits of the filter that keeps texts without a possible partner out of the exchange (8 MB).
+FILTER_BITS = 1 << 26
 _LEAF = 32
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -79,14 +83,31 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "n_shingles", "set", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds each text's sorted shingles, as bytes, in place of the text."""
-    for batch in batches:
-        for first, texts in text_slices(batch.column(0)):
-            values, bounds = shingles(texts)
-            sets = [np.unique(values[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-            rows = batch.slice(first, len(texts))
-            yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(sets, pa.binary())], [*rows.schema.names[1:], "shingles"])
+def _shingles_of(df: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(doc, shingles) for the texts of ``df`` (doc, text) that ``chosen`` (doc) names, and perhaps some others.
+
+    The ids set bits in a filter of fixed size, so only the chosen texts leave
+    their task. With very many ids the filter fills up and lets all texts pass.
+    """
+    bit = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    cells = (
+        chosen.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("cell"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("bits")).toPandas()
+    )
+    filled = np.zeros(FILTER_BITS // 64, np.int64)
+    filled[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    shared = df.sparkSession.sparkContext.broadcast(filled)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1))
+            for first, texts in text_slices(batch.column(1)):
+                values, bounds = shingles(texts)
+                sets = [np.unique(values[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(sets, pa.binary())], ["doc", "shingles"])
+
+    return df.select("doc", "text", bit.alias("_bit")).mapInArrow(read, "doc long, shingles binary")
 
 
 class CountTree:
@@ -157,21 +178,23 @@ def link_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     features = written(df.mapInArrow(_features, "doc long, n_shingles long, set long, bands array<long>"), "features")
     full = features.where("n_shingles > 0")
     first = written(full.groupBy("set").agg(F.min("doc").alias("first")), "distinct_sets")
-    banded = full.join(first, F.col("doc") == F.col("first"), "left_semi").select("doc", F.explode("bands").alias("band"))
+    banded = full.join(first, F.col("doc") == F.col("first"), "left_semi").select("doc", "n_shingles", F.explode("bands").alias("band"))
     met = written(banded.groupBy("band").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1"), "bands")
-    gathered = connected_components(banded.join(met, "band").select(F.col("doc").alias("a"), F.col("least").alias("b")))
-    sizes = gathered.groupBy("component").agg(F.count("*").alias("n"))
-    parts = F.ceil(F.col("n") / PART).cast("int")
-    gathered = gathered.join(sizes, "component").select(
-        F.col("node").alias("doc"), F.col("component").alias("gathering"), parts.alias("parts"),
-        F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
-    sets = df.join(gathered, "doc").select("text", "doc", "gathering", "parts", "part")
-    sets = written(sets.mapInArrow(_sets, "doc long, gathering long, parts int, part int, shingles binary"), "shingles")
-    links = written(_search(_with_common(sets)), "part_links")
+    met = written(banded.join(met, "band").select("doc", "least", "n_shingles").distinct(), "meetings")
+    gathered = connected_components(met.select(F.col("doc").alias("a"), F.col("least").alias("b"))).toDF("doc", "gathering")
+    gathered = gathered.join(met.groupBy("doc").agg(F.first("n_shingles").alias("n_shingles")), "doc")
+    sizes = gathered.groupBy("gathering").agg(F.greatest(
+        F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
+    gathered = written(gathered.join(sizes, "gathering").select(
+        "doc", "gathering", "parts", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")), "gathered")
+    sets = written(gathered.join(_shingles_of(df, gathered), "doc"), "shingles")
+    tied = written(_search(sets.where("parts = 1")), "links")
     split = sets.where("parts > 1")
     if not split.isEmpty():
-        links = links.union(written(_search(_with_strays(split, links)), "stray_links"))
-    tied = connected_components(links).select(F.col("node").alias("first"), F.col("component").alias("component_id"))
+        links = written(_search(_with_common(split)), "part_links")
+        links = links.union(_search(_with_strays(split, links)))
+        tied = tied.union(connected_components(links))
+    tied = tied.toDF("first", "component_id")
     of_set = written(first.join(tied, "first", "left").select("set", F.coalesce("component_id", "first").alias("component_id")), "set_components")
     return features.join(of_set, "set", "left").select(
         "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"))
@@ -182,11 +205,10 @@ def _everywhere(rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
 
-def _with_common(sets: DataFrame) -> DataFrame:
-    """The parts of all gatherings, with a few texts of a split gathering in each of its parts."""
-    split = sets.where("parts > 1").select("gathering", "doc")
+def _with_common(split: DataFrame) -> DataFrame:
+    """The parts of split gatherings, with a few texts of each gathering in all of its parts."""
     least = split.groupBy("gathering", F.pmod(F.xxhash64("doc"), F.lit(COMMON)).alias("_lot")).agg(F.min("doc").alias("doc"))
-    return sets.union(_everywhere(sets.join(least.select("doc"), "doc", "left_semi")).select(*sets.columns))
+    return split.union(_everywhere(split.join(least.select("doc"), "doc", "left_semi")).select(*split.columns))
 
 
 def _with_strays(split: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,8 +216,7 @@ def _with_strays(split: DataFrame, links: DataFrame) -> DataFrame:
 
     A link that the first search missed joins two parts and two components, so one of its ends is such a text.
     """
-    tied = connected_components(links.join(split.select(F.col("doc").alias("a")), "a", "left_semi"))
-    tied = split.select("doc", "gathering").join(tied, F.col("doc") == F.col("node"))
+    tied = split.select("doc", "gathering").join(connected_components(links), F.col("doc") == F.col("node"))
     sizes = tied.groupBy("gathering", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("gathering").agg(F.max_by("component", F.struct("n", "component")).alias("component"))
     strays = tied.join(largest, ["gathering", "component"], "left_anti").select("doc")
