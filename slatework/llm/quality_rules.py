@@ -9,6 +9,7 @@ Only built-in column functions run on the texts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from .tables import WORD, documents, written
 #: Good text fails a rule in at most one of 500 votes.
 RIGHT_ON_GOOD = 0.998
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
+
 _SPACES = " \t\n\x0b\f\r"
 
 
@@ -38,9 +41,9 @@ def text_measures(df: DataFrame, text: str) -> DataFrame:
     n_words, word_chars (code points in words), n_symbols (``#*$%&|<>``),
     n_lines and n_dup_lines (lines with a word; those equal to an earlier one),
     n_repeat_words (words in windows of 8 words that the text holds more than
-    once), n_upper, n_marks (``!`` and ``?``).
+    once), n_upper, n_marks (``!`` and ``?``). Columns of these names are replaced.
     """
-    keep = [c for c in df.columns if c != text]
+    keep = [c for c in df.columns if c != text and c not in MEASURES]
     window = 8
     count = lambda pattern: F.regexp_count("_text", F.lit(pattern)).cast("long")
     measured = (
@@ -126,33 +129,64 @@ class Reliability:
         return 1 / (1 + F.exp(-score))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _maximise(weighed: Column, rules: int) -> Column:
+    """The reliability that fits vote patterns weighed by how many ``good`` texts and texts at all (``n``) have them."""
+
+    def total(part: Callable[[Column], Column], where: Callable[[Column], Column] = lambda p: F.lit(True)) -> Column:
+        return F.aggregate(weighed, F.lit(0.0), lambda t, p: t + F.when(where(p), part(p)).otherwise(0.0))
+
+    def rate(part: Column, whole: Column) -> Column:
+        return F.least(F.greatest((part + 1) / (whole + 2), F.lit(0.001)), F.lit(0.999))
+
+    def right(part: Callable[[Column], Column], side: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(rules - 1)), lambda i: rate(
+            total(part, lambda p: F.get(p["votes"], i) == side), total(part, lambda p: F.get(p["votes"], i) != 0)))
+
+    good, bad = lambda p: p["good"], lambda p: p["n"] - p["good"]
+    return F.struct(
+        rate(total(good), total(lambda p: p["n"])).alias("good"),
+        F.transform(right(good, 1), lambda r: F.greatest(r, F.lit(RIGHT_ON_GOOD))).alias("right_on_good"),
+        right(bad, -1).alias("right_on_bad"))
+
+
+def _posterior(now: Column, votes: Column) -> Column:
+    """``Reliability.posterior`` for estimates and votes that are columns."""
+    def evidence(score: Column, i: Column) -> Column:
+        a, b, vote = F.get(now["right_on_good"], i), F.get(now["right_on_bad"], i), F.get(votes, i)
+        return score + F.when(vote > 0, F.log(a / (1 - b))).when(vote < 0, F.log((1 - a) / b)).otherwise(0.0)
+
+    prior = F.log(now["good"] / (1 - now["good"]))
+    return 1 / (1 + F.exp(-F.aggregate(F.sequence(F.lit(0), F.size(votes) - 1), prior, evidence)))
+
+
 def estimate_reliability(votes: DataFrame, names: list[str], rounds: int = 15) -> Reliability:
     """Expectation-maximisation over the counts of vote patterns, at most 3 to the number of rules of them.
 
     Bad text comes in kinds that fail different rules, which votes alone can't
     tell from good text that fails one. So a rule is held to be right about
     good text in ``RIGHT_ON_GOOD`` of its votes at least, as the rules are
-    written to be. Without any votes the start is returned.
+    written to be. Without any votes the start is returned. All rounds run in
+    one query, as a fold over the gathered patterns.
     """
-    patterns = written(votes.groupBy(*names).agg(F.count("*").alias("n")).coalesce(1), "vote_patterns")
-    now = Reliability(0.9, [RIGHT_ON_GOOD] * len(names), [0.3] * len(names))
-    rate = lambda part, whole: min(max((part + 1) / (whole + 2), 0.001), 0.999)
-    for _ in range(rounds):
-        weighed = patterns.withColumn("_good", F.col("n") * now.posterior(names)).withColumn("_bad", F.col("n") - F.col("_good"))
-        sums = {"n": F.sum("n"), "good": F.sum("_good")}
-        for i, name in enumerate(names):
-            for kind in ("_good", "_bad"):
-                sums[f"{i}{kind}"] = F.sum(F.when(F.col(name) != 0, F.col(kind)))
-                sums[f"{i}{kind}_right"] = F.sum(F.when(F.col(name) == (1 if kind == "_good" else -1), F.col(kind)))
-        row = weighed.agg(*[F.coalesce(v, F.lit(0)).cast("double").alias(k) for k, v in sums.items()]).first()
-        if not row["n"]:
-            break
-        now = Reliability(
-            rate(row["good"], row["n"]),
-            [max(rate(row[f"{i}_good_right"], row[f"{i}_good"]), RIGHT_ON_GOOD) for i in range(len(names))],
-            [rate(row[f"{i}_bad_right"], row[f"{i}_bad"]) for i in range(len(names))],
-        )
-    return now
+    start = Reliability(0.9, [RIGHT_ON_GOOD] * len(names), [0.3] * len(names))
+    counted = votes.groupBy(F.array(*names).alias("votes")).agg(F.count("*").cast("double").alias("n"))
+    patterns = counted.agg(F.collect_list(F.struct("votes", "n")).alias("patterns"))
+
+    def turn(now: Column, _: Column) -> Column:
+        weighed = F.transform("patterns", lambda p: F.struct(
+            p["votes"].alias("votes"), p["n"].alias("n"), (p["n"] * _posterior(now, p["votes"])).alias("good")))
+        return _let(weighed, lambda w: _maximise(w, len(names)))
+
+    first = F.struct(
+        F.lit(start.good).alias("good"), F.array(*map(F.lit, start.right_on_good)).alias("right_on_good"),
+        F.array(*map(F.lit, start.right_on_bad)).alias("right_on_bad"))
+    found = patterns.where(F.size("patterns") > 0).select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), first, turn).alias("r")).first()
+    return Reliability(found["r"]["good"], found["r"]["right_on_good"], found["r"]["right_on_bad"]) if found else start
 
 
 def judge_quality(df: DataFrame, text: str, rules: list[Rule] | None = None) -> DataFrame:

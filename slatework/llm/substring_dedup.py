@@ -144,7 +144,7 @@ def remove_repeats(df: DataFrame, key: str, text: str, with_text: bool = True) -
                 rows = batch.slice(first, len(texts))
                 words = split_words(texts)
                 at, _ = anchors(words, hash_words(words))
-                at = at[~_flags(rows.column("positions"), words.first, len(words.starts))[at]]
+                at = at[~_flags(rows.column("_positions"), words.first, len(words.starts))[at]]
                 near = _cover(at, _NAMED - WINDOW, 1, len(words.starts))
                 left = np.repeat(words.first[1:], words.counts) - np.arange(len(near))
                 near &= left >= WINDOW
@@ -181,7 +181,7 @@ def remove_repeats(df: DataFrame, key: str, text: str, with_text: bool = True) -
                 rows = batch.slice(first, len(texts))
                 words = split_words(texts)
                 n = len(words.starts)
-                again = windows(rows, words) & ~_flags(rows.column("positions"), words.first, n)
+                again = windows(rows, words) & ~_flags(rows.column("_positions"), words.first, n)
                 gone = _cover(np.flatnonzero(again), 0, WINDOW, n)
                 bounds = text_bytes(texts)[1]
                 removed = np.add.reduceat(np.append(gone, False).astype(np.int64), words.first[:-1]) * (words.counts > 0)
@@ -204,13 +204,13 @@ def remove_repeats(df: DataFrame, key: str, text: str, with_text: bool = True) -
                     [*columns_out, pa.array(words.counts), pa.array(np.asarray(removed, np.int64)), pa.array(digests)],
                     [*out, "n_words", "n_removed", "kept_sha256"])
 
-    single = _single(df.select("_doc", text).mapInArrow(name, _HASHES))
-    joined = df.join(single, F.col("_doc") == F.col("doc"), "left").select(*df.columns, "positions")
+    single = _single(df.select("_doc", text).mapInArrow(name, _HASHES)).toDF("_at", "_positions")
+    joined = df.join(single, F.col("_doc") == F.col("_at"), "left").select(*df.columns, "_positions")
     screened = written(joined.mapInArrow(screen, f"{types}, _windows array<int>"), "screened")
     marked = screened.where(F.size("_windows") > 0)
-    single = _single(marked.select("_doc", text, "_windows").mapInArrow(compare, _HASHES))
-    marked = marked.join(single, F.col("_doc") == F.col("doc"), "left").select(*screened.columns, "positions")
-    quiet = screened.where(F.size("_windows") == 0).withColumn("positions", F.lit(None).cast("array<int>"))
+    single = _single(marked.select("_doc", text, "_windows").mapInArrow(compare, _HASHES)).toDF("_at", "_positions")
+    marked = marked.join(single, F.col("_doc") == F.col("_at"), "left").select(*screened.columns, "_positions")
+    quiet = screened.where(F.size("_windows") == 0).withColumn("_positions", F.lit(None).cast("array<int>"))
     types = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in out)
     return marked.unionByName(quiet).mapInArrow(cut, f"{types}, n_words long, n_removed long, kept_sha256 string")
 
