@@ -24,7 +24,6 @@ JOBS = {
     "quotes_latest_stream": feed.quotes_latest_stream,
     "price_board_stream": feed.price_board_stream,
     "quotes_hourly_counts_stream": feed.quotes_hourly_counts_stream,
-    "compact_latest_quotes": feed.compact_latest_quotes,
     # Takes a folder of schedule CSV files in place of the tables folder.
     "schedule_csv_folder": read_schedule_folder,
 }
@@ -45,6 +44,8 @@ def main(argv: list[str] | None = None) -> None:
         writer.option("header", "true").csv(args.out)
     else:
         writer.parquet(args.out)
+    if args.job == "picks_gate" and not spark.read.format(args.format).load(args.out).isEmpty():
+        parser.exit(1, "the batch was refused\n")
 
 
 if __name__ == "__main__":

@@ -8,16 +8,15 @@ are plain shuffle stages; when the other input is itself an aggregate (one
 kickoff per game, the distinct run ids) it cannot. ``split_join`` splits
 hot keys in the plan instead:
 
-* The hottest keys of the large input come from a count per key, reduced
-  map-side before its shuffle, and a top-k by that count in a fixed total
-  order. The list has at most ``max_hot_keys`` rows; it is gathered once
-  on the driver, as any broadcast is, so both inputs see the same keys and
-  the count runs once. With no hot key the join is an ordinary join.
-* A hot key with n rows gets ceil(n / rows_per_split) splits. Each large
-  row of that key goes to one split by a hash of its own columns and of
-  the input partition it was read in, so identical copies of one row read
-  in different partitions spread too. Both are fixed for a given input
-  partition: a retried task sends every row to the same split.
+* A key is hot when it has more rows than an even share of the large input
+  per task. There are fewer such keys than tasks, so their list is small
+  whatever the data; it comes from one count per key, reduced map-side
+  before its shuffle, and is gathered once so both inputs see the same keys.
+* A hot key gets one split for each share it fills. Each large row of that
+  key goes to one split by a hash of its own columns and of the input
+  partition it was read in, so identical copies of one row read in different
+  partitions spread too. Both are fixed for a given input partition: a
+  retried task sends every row to the same split.
 * The other input's rows of a hot key are copied once per split; every
   other key has split 0 alone.
 * A row whose key is NULL in a column that is not NULL-safe matches
@@ -25,22 +24,18 @@ hot keys in the plan instead:
   with no copies on the other side; a left or anti join keeps them
   unmatched, as an ordinary join does.
 
-The join is then an ordinary equi-join on (keys, split). Keys beyond the
-top-k stay whole, so the result is exact whatever the limits.
+The join is then an ordinary equi-join on (keys, split).
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-# Rows of one key a single join task should take at most.
-ROWS_PER_SPLIT = 1_000_000
-# Most keys split per join; bounds the broadcast list of hot keys.
-MAX_HOT_KEYS = 10_000
 # Splits for hot rows whose NULL key can match nothing.
 UNMATCHABLE_SPLITS = 1024
 
@@ -61,21 +56,20 @@ def _key_condition(a: str, b: str, keys: list[str], null_safe: set[str]) -> Colu
     )
 
 
-def hot_keys(large: DataFrame, keys: list[str], rows_per_split: int = ROWS_PER_SPLIT,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``large`` with more than ``rows_per_split`` rows, the most loaded first, and their splits.
+def hot_keys(large: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """Keys of ``large`` with more rows than its even share per task, and the number of shares they fill.
 
-    Ties in the row count are broken by the keys themselves, so the same
-    keys are chosen each time the list is computed.
+    ``tasks`` is the session's number of shuffle partitions unless given.
     """
-    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
-    order = [F.desc(_ROWS), *[F.asc_nulls_first(k) for k in keys]]
-    return (
-        counts.where(F.col(_ROWS) > rows_per_split)
-        .orderBy(*order)
-        .limit(max_hot_keys)
-        .select(*keys, F.ceil(F.col(_ROWS) / F.lit(rows_per_split)).cast("int").alias(_SPLITS))
-    )
+    spark = large.sparkSession
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seen = Observation()
+    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS)).observe(seen, F.sum(_ROWS).alias("rows"))
+    # Fewer than ``tasks`` keys can exceed the share, so these hold them all.
+    largest = counts.orderBy(F.desc(_ROWS)).limit(tasks).collect()
+    share = (seen.get["rows"] or 0) / tasks if largest else 0
+    hot = [(*r[:-1], math.ceil(r[_ROWS] / share)) for r in largest if r[_ROWS] > max(share, 1)]
+    return spark.createDataFrame(hot, StructType([*[large.schema[k] for k in keys], StructField(_SPLITS, IntegerType(), False)]))
 
 
 def _with_splits(df: DataFrame, hot: DataFrame, keys: list[str], null_safe: set[str]) -> DataFrame:
@@ -95,8 +89,7 @@ def spread_rows(large: DataFrame, hot: DataFrame, keys: list[str], null_safe: se
 
 
 def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "inner", *,
-               null_safe: tuple[str, ...] = (), rows_per_split: int = ROWS_PER_SPLIT,
-               max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+               null_safe: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """``large`` joined to ``other`` on ``keys``, with the hot keys of ``large`` split over tasks.
 
     ``how`` is inner, left, left_semi or left_anti. The result has the
@@ -110,15 +103,7 @@ def split_join(large: DataFrame, other: DataFrame, keys: list[str], how: str = "
     safe = set(null_safe)
     left_cols = [F.col(f"_l.{c}") for c in large.columns]
     right_cols = [F.col(f"_o.{c}") for c in other.columns if c not in keys]
-    found = hot_keys(large, keys, rows_per_split, max_hot_keys).collect()
-    if not found:
-        joined = large.alias("_l").join(other.alias("_o"), _key_condition("_l", "_o", keys, safe), how)
-        return joined.select(*left_cols) if how in ("left_semi", "left_anti") else joined.select(
-            *left_cols, *right_cols
-        )
-    hot_schema = StructType([*[large.schema[k] for k in keys], StructField(_SPLITS, IntegerType(), False)])
-    hot = large.sparkSession.createDataFrame(found, hot_schema)
-
+    hot = hot_keys(large, keys, tasks)
     spread = spread_rows(large, hot, keys, safe)
     copies = _with_splits(other, hot, keys, safe).withColumn(
         _SPLIT, F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions import odds
-from .hotkeys import ROWS_PER_SPLIT, split_join
+from .hotkeys import split_join
 from .runs import latest_manifest_writes
 
 # Relative tolerance when comparing a stored EV with its recomputed value.
@@ -69,13 +69,13 @@ def run_summary(picks: DataFrame) -> DataFrame:
     )
 
 
-def orphan_picks(picks: DataFrame, manifests: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def orphan_picks(picks: DataFrame, manifests: DataFrame, tasks: int | None = None) -> DataFrame:
     """Picks whose run id has no manifest (exact text, so '001' and '1' differ).
 
     A run holding many picks is spread over several anti-join tasks.
     """
     known = manifests.select("run_id").distinct()
-    return split_join(picks, known, ["run_id"], "left_anti", rows_per_split=rows_per_split).select(
+    return split_join(picks, known, ["run_id"], "left_anti", tasks=tasks).select(
         *S.PICK_COLUMNS
     )
 
@@ -125,9 +125,9 @@ def compare_consecutive_runs(picks: DataFrame, manifests: DataFrame) -> DataFram
     Runs are ordered within a slate by (started_at, run_id) after reducing
     each run to its last manifest write. The newest and the one before it
     are found by two ``max`` aggregations, so a slate with very many runs
-    is reduced map-side rather than sorted in one task. Picks are reduced to one row per (run, game)
-    before the two runs of a slate are joined, so the comparison never
-    pairs up rows within a game.
+    is reduced map-side rather than sorted in one task. The picks of the
+    chosen runs are read once and reduced to one row per slate and game that
+    holds both runs' figures.
     """
     runs = latest_manifest_writes(manifests).where(
         F.col("season").isNotNull() & F.col("week").isNotNull()
@@ -143,33 +143,29 @@ def compare_consecutive_runs(picks: DataFrame, manifests: DataFrame) -> DataFram
     pairs = earlier.groupBy("season", "week", "candidate_run").agg(
         F.max(order).alias("previous")
     ).select("season", "week", "candidate_run", F.col("previous.run_id").alias("incumbent_run"))
-    per_run_game = picks.groupBy("run_id", "game_id").agg(
-        F.count("*").alias("n_picks"),
-        F.avg("model_prob").alias("prob"),
-        F.avg("ev_percent").alias("ev"),
-        F.sum("stake_units").alias("stake"),
-        F.max("grade").alias("grade"),
-    )
-    cand = per_run_game.select(
-        F.col("run_id").alias("candidate_run"), "game_id",
-        *[F.col(c).alias(f"c_{c}") for c in ("n_picks", "prob", "ev", "stake", "grade")],
-    )
-    inc = per_run_game.select(
-        F.col("run_id").alias("incumbent_run"), "game_id",
-        *[F.col(c).alias(f"i_{c}") for c in ("n_picks", "prob", "ev", "stake", "grade")],
-    )
-    cand_side = pairs.join(cand, "candidate_run")
-    inc_side = pairs.join(inc, "incumbent_run")
-    games = cand_side.join(
-        inc_side, ["season", "week", "candidate_run", "incumbent_run", "game_id"], "full_outer"
-    )
-    both = F.col("c_n_picks").isNotNull() & F.col("i_n_picks").isNotNull()
-    summary = games.groupBy("season", "week", "candidate_run", "incumbent_run").agg(
-        F.coalesce(F.sum("c_n_picks"), F.lit(0)).cast("long").alias("candidate_picks"),
-        F.coalesce(F.sum("i_n_picks"), F.lit(0)).cast("long").alias("incumbent_picks"),
+    slate = ["season", "week", "candidate_run", "incumbent_run"]
+    sides = F.explode(F.array(
+        F.struct(F.col("candidate_run").alias("run_id"), F.lit("c").alias("side")),
+        F.struct(F.col("incumbent_run").alias("run_id"), F.lit("i").alias("side"))))
+    # Two runs per slate: bounded by the calendar, so the list is broadcast and other runs' picks go at the scan.
+    chosen = picks.select("run_id", "game_id", "model_prob", "ev_percent", "stake_units", "grade").join(
+        F.broadcast(pairs.select(*slate, sides.alias("_s")).select(*slate, "_s.*")), "run_id")
+
+    def of(side: str, column: str) -> Column:
+        return F.when(F.col("side") == side, F.col(column))
+
+    # Picks without a game match nothing on the other side.
+    games = chosen.groupBy(*slate, "game_id", F.when(F.col("game_id").isNull(), F.col("side")).alias("_alone")).agg(*[
+        f.alias(f"{s}_{name}") for s in ("c", "i") for name, f in (
+            ("n_picks", F.count(of(s, "side"))), ("prob", F.avg(of(s, "model_prob"))), ("ev", F.avg(of(s, "ev_percent"))),
+            ("stake", F.sum(of(s, "stake_units"))), ("grade", F.max(of(s, "grade"))))])
+    both = (F.col("c_n_picks") > 0) & (F.col("i_n_picks") > 0)
+    summary = games.groupBy(*slate).agg(
+        F.sum("c_n_picks").alias("candidate_picks"),
+        F.sum("i_n_picks").alias("incumbent_picks"),
         F.count(F.when(both, True)).alias("common_games"),
-        F.count(F.when(F.col("i_n_picks").isNull(), True)).alias("only_candidate_games"),
-        F.count(F.when(F.col("c_n_picks").isNull(), True)).alias("only_incumbent_games"),
+        F.count(F.when(F.col("i_n_picks") == 0, True)).alias("only_candidate_games"),
+        F.count(F.when(F.col("c_n_picks") == 0, True)).alias("only_incumbent_games"),
         F.count(F.when(both & ~F.col("c_grade").eqNullSafe(F.col("i_grade")), True)).alias("changed_grades"),
         F.avg(F.when(both, F.col("c_ev") - F.col("i_ev"))).alias("mean_ev_change"),
         F.max(F.when(both, F.abs(F.col("c_prob") - F.col("i_prob")))).alias("max_prob_change"),
@@ -192,7 +188,7 @@ CLV_COLUMNS = [
 ]
 
 
-def closing_line_value(picks: DataFrame, closing: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def closing_line_value(picks: DataFrame, closing: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each stored pick against the closing quote of its game, market, line and book.
 
     ``clv`` is the closing price's break-even probability minus the pick's:
@@ -207,7 +203,7 @@ def closing_line_value(picks: DataFrame, closing: DataFrame, rows_per_split: int
     )
     p = picks.select("run_id", "game_id", "market", "line", "book", "price_american")
     joined = split_join(
-        p, c, ["game_id", "market", "line", "book"], "left", null_safe=("line",), rows_per_split=rows_per_split
+        p, c, ["game_id", "market", "line", "book"], "left", null_safe=("line",), tasks=tasks
     )
     pick_implied = odds.implied_probability("price_american")
     close_implied = odds.implied_probability("close_price")

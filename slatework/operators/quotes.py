@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import odds
 from ..functions.timefmt import parse_kickoff, seconds_between
-from .hotkeys import ROWS_PER_SPLIT, split_join
+from .hotkeys import split_join
 
 # A quote's identity on the board: text compared exactly; a NULL line
 # groups with NULL lines.
@@ -90,7 +90,8 @@ def line_movement(quotes: DataFrame) -> DataFrame:
             F.min(order).alias("open"),
             F.max(order).alias("close"),
             F.count_distinct("quote_id").alias("n_quotes"),
-            F.count_distinct("line").alias("n_lines"),
+            # A market has few lines. A second distinct count would copy every row; adding 0.0 makes -0.0 equal 0.0.
+            F.size(F.collect_set(F.col("line") + F.lit(0.0))).cast("long").alias("n_lines"),
         )
     )
     return moved.select(
@@ -175,7 +176,7 @@ def game_kickoffs(games: DataFrame) -> DataFrame:
     )
 
 
-def quotes_after_kickoff(quotes: DataFrame, games: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def quotes_after_kickoff(quotes: DataFrame, games: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct quotes posted at or after their game's kickoff.
 
     The kickoff side is one row per game, and a hot game's quotes are
@@ -183,12 +184,12 @@ def quotes_after_kickoff(quotes: DataFrame, games: DataFrame, rows_per_split: in
     re-deliveries are collapsed only on that small result.
     """
     posted = quotes.select("quote_id", "game_id", "book", "quoted_at")
-    joined = split_join(posted, game_kickoffs(games), ["game_id"], rows_per_split=rows_per_split)
+    joined = split_join(posted, game_kickoffs(games), ["game_id"], tasks=tasks)
     late = joined.where(F.col("quoted_at") >= F.col("kickoff"))
     return late.select("quote_id", "game_id", "book", "quoted_at", "kickoff").distinct()
 
 
-def closing_quotes(quotes: DataFrame, games: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def closing_quotes(quotes: DataFrame, games: DataFrame, tasks: int | None = None) -> DataFrame:
     """The closing quote of every (game_id, market, line, book): the latest usable quote
     posted before its game's kickoff.
 
@@ -198,6 +199,6 @@ def closing_quotes(quotes: DataFrame, games: DataFrame, rows_per_split: int = RO
     aggregation as ``latest_quotes``.
     """
     usable = quotes.where(odds.valid_price("price_american"))
-    joined = split_join(usable, game_kickoffs(games), ["game_id"], rows_per_split=rows_per_split)
+    joined = split_join(usable, game_kickoffs(games), ["game_id"], tasks=tasks)
     before = joined.where(F.col("quoted_at") < F.col("kickoff"))
     return latest_quotes(before.drop("kickoff"))

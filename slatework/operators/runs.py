@@ -56,7 +56,10 @@ def parse_settings(manifests: DataFrame) -> DataFrame:
     anything else, or invalid text, gives NULL fields.
     """
     text = F.coalesce("settings_json", F.lit(DEFAULT_SETTINGS_JSON))
-    parsed = manifests.select("write_seq", "run_id", F.try_parse_json(text).alias("v"))
+    # The parser stops after the first value. Inside brackets and as a field's value, anything after it is an error.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    parsed = manifests.select("write_seq", "run_id", F.when(alone, F.try_parse_json(text)).alias("v"))
     kind = F.expr("schema_of_variant(v)")
     is_object = F.col("v").isNotNull() & kind.startswith("OBJECT")
 

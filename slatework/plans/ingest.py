@@ -8,7 +8,6 @@ restart after a stop adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -44,14 +43,11 @@ class ScheduleLanding:
 
     def ingest(self, lines: DataFrame) -> None:
         """Parse, type and validate the lines; append good and bad rows to their tables."""
-        checked = with_violations(parse_schedule_lines(lines), game_rules()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good = checked.where(F.size("violations") == 0).drop("violations")
-            bad = checked.where(F.size("violations") > 0)
-            append_new_by_key(good, self.master_path, LINE_KEY, LANDED_GAME, partition_by=["season"])
-            append_new_by_key(bad, self.quarantine_path, LINE_KEY, QUARANTINED_GAME)
-        finally:
-            checked.unpersist()
+        checked = with_violations(parse_schedule_lines(lines), game_rules())
+        good = checked.where(F.size("violations") == 0).drop("violations")
+        bad = checked.where(F.size("violations") > 0)
+        append_new_by_key(good, self.master_path, LINE_KEY, LANDED_GAME, partition_by=["season"])
+        append_new_by_key(bad, self.quarantine_path, LINE_KEY, QUARANTINED_GAME)
 
     def master(self) -> DataFrame:
         return read_or_empty(self.spark, self.master_path, LANDED_GAME).select(*LANDED_GAME.fieldNames())
@@ -77,22 +73,18 @@ class QuoteLanding:
         self.quarantine_path = f"{self.root}/quote_quarantine"
 
     def ingest(self, quotes: DataFrame) -> None:
-        """Drop re-deliveries, validate, append valid quotes and quarantine invalid ones.
+        """Validate, drop re-deliveries, append valid quotes and quarantine invalid ones.
 
-        Re-deliveries are identical rows, collapsed by quote_id with a
-        partial aggregate before the shuffle.
+        Re-deliveries are identical rows, so they are valid or invalid
+        together. They are dropped by the key of the history, so the search
+        for stored ids needs no exchange of the feed beyond that.
         """
-        once = quotes.dropDuplicates(["quote_id"])
-        checked = with_violations(once, quote_rules()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good = checked.where(F.size("violations") == 0).drop("violations").withColumn(
-                "quote_month", F.trunc(F.to_date("quoted_at"), "month")
-            )
-            bad = checked.where(F.size("violations") > 0)
-            append_new_by_key(good, self.history_path, QUOTE_KEY, STORED_QUOTE, partition_by=["quote_month"])
-            append_new_by_key(bad, self.quarantine_path, ["quote_id"], QUARANTINED_QUOTE)
-        finally:
-            checked.unpersist()
+        month = F.trunc(F.to_date("quoted_at"), "month").alias("quote_month")
+        checked = with_violations(quotes, quote_rules()).select("*", month)
+        good, bad = checked.where(F.size("violations") == 0), checked.where(F.size("violations") > 0)
+        append_new_by_key(good.drop("violations").dropDuplicates(QUOTE_KEY), self.history_path, QUOTE_KEY, STORED_QUOTE,
+                          ["quote_month"], good.select("quote_month").distinct())
+        append_new_by_key(bad.dropDuplicates(["quote_id"]), self.quarantine_path, ["quote_id"], QUARANTINED_QUOTE)
 
     def history(self) -> DataFrame:
         return read_or_empty(self.spark, self.history_path, STORED_QUOTE).select(*S.QUOTE_COLUMNS)

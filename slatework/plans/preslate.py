@@ -1,10 +1,10 @@
 """The weekly pick run: load a slate's games, score, stamp, validate, store, export.
 
-One lazy plan goes from the schedule to stamped picks; it is persisted
-once, checked by the validation gate (an action) and only then written.
-A failed gate writes nothing. The writes go picks, export, then the runs
-row, so a runs row marks a complete run; the picks append is a single
-Spark job, whose output becomes visible all at once on commit.
+One lazy plan goes from the schedule to stamped picks; it is checked by the
+validation gate (an action) and only then written. A failed gate writes
+nothing. The writes go picks, export, then the runs row, so a runs row marks
+a complete run. Picks of a run without one may be partial; doing the run
+again replaces them.
 
 Three shapes share that flow:
 
@@ -19,7 +19,6 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,7 +46,7 @@ class RunReport:
 
     def message(self) -> str:
         rid = self.run_id if self.run_id else f"{self.runs} runs"
-        return f"OK preslate run_id={rid} rows={self.rows}"
+        return f"{rid}: {self.rows} picks stored"
 
 
 def utc_now() -> datetime:
@@ -67,40 +66,33 @@ def derived_run_id(*parts: Column) -> Column:
     )
 
 
-def runs_rows(runs: DataFrame, started_at: datetime) -> DataFrame:
-    """Runs table rows for (run_id, season, week): default profile and empty settings."""
+def runs_rows(runs: DataFrame, started_at: datetime, profile: str = DEFAULT_PROFILE,
+              settings_json: str = DEFAULT_SETTINGS_JSON) -> DataFrame:
+    """Runs table rows for (run_id, season, week), with the profile and settings the caller ran with."""
     return runs.select(
         "run_id",
         F.col("season").cast("int"),
         F.col("week").cast("int"),
-        F.lit(DEFAULT_PROFILE).alias("profile"),
+        F.lit(profile).alias("profile"),
         timestamp_literal(started_at).alias("started_at"),
-        F.lit(DEFAULT_SETTINGS_JSON).alias("settings_json"),
+        F.lit(settings_json).alias("settings_json"),
     )
 
 
-def store_run(store: PickStore, picks: DataFrame, runs: DataFrame, started_at: datetime | None = None) -> int:
-    """Gate the picks, then append them, export them, and upsert the runs rows last.
+def store_run(store: PickStore, picks: DataFrame, runs: DataFrame, started_at: datetime | None = None,
+              profile: str = DEFAULT_PROFILE, settings_json: str = DEFAULT_SETTINGS_JSON) -> int:
+    """Gate the picks, then store them, export them, and upsert the runs rows last.
 
     Raises ``InvalidBatch`` before any write when a pick breaks the schema.
-    A run whose picks are already stored (an earlier attempt committed its
-    append, then stopped) is not appended again, so re-running a run never
-    stores its picks twice. The export covers every stored pick of ``runs``,
-    read back after the append; exporting a run replaces its file.
-    Returns the number of picks appended.
+    Picks and export of a run replace what an earlier attempt stored, so a
+    run stopped at any point can be done again. Returns the number of picks.
     """
-    picks = picks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        gate_picks(picks)
-        # One row per run of this job: bounded by the job's slate requests.
-        keys = F.broadcast(runs.select("run_id", "season").distinct())
-        stored = store.read_picks().select("run_id", "season").join(keys, ["run_id", "season"], "left_semi")
-        fresh = picks.join(stored.distinct(), ["run_id", "season"], "left_anti")
-        rows = store.append_picks(fresh)
-        store.export_csv(store.read_picks().join(keys, ["run_id", "season"], "left_semi"))
-        store.upsert_runs(runs_rows(runs, started_at or utc_now()))
-    finally:
-        picks.unpersist()
+    gate_picks(picks)
+    rows = store.replace_run_picks(picks)
+    # One row per run of this job: bounded by the job's slate requests.
+    keys = F.broadcast(runs.select("run_id", "season").distinct())
+    store.export_csv(store.read_picks().join(keys, ["run_id", "season"], "left_semi"))
+    store.upsert_runs(runs_rows(runs, started_at or utc_now(), profile, settings_json))
     return rows
 
 
@@ -140,6 +132,8 @@ def run_preslate(
     ts_created: datetime | str | None = None,
     config: ModelConfig = ModelConfig(),
     on_missing: str = "demo",
+    profile: str = DEFAULT_PROFILE,
+    settings_json: str = DEFAULT_SETTINGS_JSON,
 ) -> tuple[RunReport, DataFrame]:
     """Run one slate end to end; returns the report and the picks of the run."""
     run_id = run_id or str(uuid.uuid4())
@@ -147,7 +141,7 @@ def run_preslate(
     week = int(week or 1)
     picks = preslate_picks(games, season, week, run_id, ts_created, config, on_missing)
     runs = literal_frame(spark, [(run_id, int(season), week)], RUN_KEY_SCHEMA)
-    rows = store_run(store, picks, runs)
+    rows = store_run(store, picks, runs, profile=profile, settings_json=settings_json)
     return RunReport(rows=rows, runs=1, run_id=run_id), picks
 
 
@@ -184,15 +178,16 @@ def run_preslate_batch(
     ts_created: datetime | str | None = None,
     config: ModelConfig = ModelConfig(),
 ) -> tuple[RunReport, DataFrame]:
-    """Run the weekly job for every request at once; returns the report and the picks."""
+    """Run the weekly job for every request at once; returns the report and the stored picks with their request."""
     batch_id = batch_id or uuid.uuid4().hex
     ts_created = ts_created or utc_now()
     picks = batch_picks(games, requests, batch_id, ts_created, config)
     runs = normalize_requests(requests).select(
-        derived_run_id(F.lit(batch_id), F.col("request_id")).alias("run_id"), "season", "week"
+        derived_run_id(F.lit(batch_id), F.col("request_id")).alias("run_id"), "season", "week", "request_id"
     )
-    rows = store_run(store, picks.select(*S.PICK_COLUMNS), runs)
-    return RunReport(rows=rows, runs=requests.count()), picks
+    rows = store_run(store, picks.select(*S.PICK_COLUMNS), runs.drop("request_id"))
+    asked = F.broadcast(runs.select("run_id", F.col("request_id").cast("long").alias("request_id")))
+    return RunReport(rows=rows, runs=requests.count()), store.read_picks().join(asked, "run_id").select(*picks.columns)
 
 
 def pending_slates(requests: DataFrame, manifests: DataFrame, store: PickStore) -> DataFrame:
@@ -215,42 +210,27 @@ def run_backfill(
     ts_created: datetime | str | None = None,
     config: ModelConfig = ModelConfig(),
     slates_per_job: int | None = None,
-    max_jobs: int | None = None,
 ) -> RunReport:
     """Give every requested slate without a run exactly one run, resuming after a stop.
 
     A slate is done once its runs row exists, and runs rows are written after
     their picks. Run ids derive from ``backfill_id`` and the slate, so a
-    restarted backfill (same id) recognises its own runs. A stop between the
-    picks append and the runs upsert leaves committed picks without a runs
-    row: such runs only get their runs row written, so no pick is stored
-    twice. Slates go in order of their earliest request, ``slates_per_job``
-    at a time (all at once by default); ``max_jobs`` bounds one invocation.
-    Each job recomputes the pending slates from storage, so a resumed or
-    repeated call picks up exactly where the last committed runs row left.
+    restarted backfill (same id) redoes its own unfinished runs in place.
+    Slates go in order of their earliest request, ``slates_per_job`` at a
+    time (all at once by default). Each job recomputes the pending slates
+    from storage, so a repeated call goes on where the last runs row left.
     """
     ts_created = ts_created or utc_now()
     ensure_checkpoint_dir(spark)
-    rows = runs = jobs = 0
-    while max_jobs is None or jobs < max_jobs:
-        chunk = next_pending_slates(requests, manifests, store, backfill_id, slates_per_job)
-        size = chunk.count()
-        if size == 0:
-            break
-        # Requested slates are a fixed-size scheduler table, so the chunk is
-        # broadcast; the season lets the picks scan skip other seasons.
-        keys = F.broadcast(chunk.select("run_id", "season"))
-        scored_before = store.read_picks().select("run_id", "season").join(keys, ["run_id", "season"], "left_semi")
-        unscored = chunk.join(scored_before, ["run_id", "season"], "left_anti")
-        slate_games = games_for_slates(games, unscored)
+    rows = runs = 0
+    while size := (chunk := next_pending_slates(requests, manifests, store, backfill_id, slates_per_job)).count():
         picks = project_picks(
-            baseline_predict(slate_games, config, carry=("run_id",)).withColumn(
+            baseline_predict(games_for_slates(games, chunk), config, carry=("run_id",)).withColumn(
                 "ts_created", timestamp_literal(ts_created)
             )
         )
         rows += store_run(store, picks, chunk)
         runs += size
-        jobs += 1
     return RunReport(rows=rows, runs=runs)
 
 

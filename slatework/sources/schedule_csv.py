@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..operators.hotkeys import ROWS_PER_SPLIT, split_join
+from ..operators.hotkeys import split_join
+from ..session import ensure_checkpoint_dir
 
 # RFC 4180 fields: double quotes enclose a field and a doubled quote inside
 # is one quote; spaces are kept exactly.
@@ -61,26 +62,23 @@ def header_width(lines: DataFrame) -> int:
     return max(int(widest or 0), len(S.GAME_COLUMNS))
 
 
-def parse_schedule_lines(lines: DataFrame, width: int | None = None,
-                         rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def parse_schedule_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Typed game rows from landed CSV lines, matched by each file's header names.
 
     Line 1 of a file is its header and empty lines are skipped; columns
-    other than the seven game columns are dropped. ``width`` is the number
-    of fields parsed per line (by default the widest header); a field past
-    the header's end is never needed, since only header positions are read.
+    other than the seven game columns are dropped. As many fields are parsed
+    per line as the widest header has; only header positions are read.
     One row per data line, repeated lines kept, with file_name and line_no.
     A file holding most of the lines is spread over several join tasks.
     """
-    if width is None:
-        width = header_width(lines)
+    width = header_width(lines)
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", _fields(F.col("text"), width).alias("header")
     )
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "file_name", "line_no", _fields(F.col("text"), width).alias("fields")
     )
-    joined = split_join(data, headers, ["file_name"], rows_per_split=rows_per_split)
+    joined = split_join(data, headers, ["file_name"], tasks=tasks)
     return _bind_game_columns(joined).select(
         *S.GAME_COLUMNS, "file_name", F.col("line_no").cast("int").alias("line_no")
     )
@@ -96,18 +94,19 @@ def _bind_game_columns(joined: DataFrame) -> DataFrame:
     return joined.select("*", *columns)
 
 
-def read_schedule_folder(spark: SparkSession, path: str, width: int | None = None,
-                         rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def read_schedule_folder(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """Games from every CSV file under ``path``, each file matched by its own header names.
 
     Files are read as text lines, split across tasks as any text file is.
     A file's header is its first line: the lowest row id among the lines of
-    the file's first block, since a block's lines are read in order. The
+    the file's first block, since a block's lines are read in order. One scan
+    gives the ids, kept by a checkpoint, so a header is known by its id. The
     header of each file is then joined to the file's other lines; a file
     with most of the lines is spread over several join tasks. Empty lines
     are skipped, repeated lines kept; ``file_name`` is the path of the file.
     Records must not span lines (no line breaks inside quoted fields).
     """
+    ensure_checkpoint_dir(spark)
     lines = (
         spark.read.option("recursiveFileLookup", "true").text(path)
         .select(
@@ -116,6 +115,7 @@ def read_schedule_folder(spark: SparkSession, path: str, width: int | None = Non
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("text"),
         )
+        .checkpoint()
     )
     first = (
         lines.where(F.col("block_start") == 0)
@@ -123,11 +123,10 @@ def read_schedule_folder(spark: SparkSession, path: str, width: int | None = Non
         .agg(F.min(F.struct("line_id", "text")).alias("first"))
         .select("file_name", F.col("first.line_id").alias("header_id"), F.col("first.text").alias("header_text"))
     )
-    if width is None:
-        widest = first.agg(F.max(F.size(F.split("header_text", ",", -1))).alias("w")).first()["w"]
-        width = max(int(widest or 0), len(S.GAME_COLUMNS))
+    widest = first.agg(F.max(F.size(F.split("header_text", ",", -1))).alias("w")).first()["w"]
+    width = max(int(widest or 0), len(S.GAME_COLUMNS))
     body = lines.where(F.col("text") != "").select("file_name", "line_id", "text")
-    joined = split_join(body, first, ["file_name"], rows_per_split=rows_per_split).where(
+    joined = split_join(body, first, ["file_name"], tasks=tasks).where(
         F.col("line_id") != F.col("header_id")
     )
     parsed = joined.select(

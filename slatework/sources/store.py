@@ -2,7 +2,7 @@
 
 Layout under ``root``::
 
-    picks/season=<s>/        append-only picks table, partitioned by season
+    picks/season=<s>/batch=<b>/  picks table; a batch is one append or one run
     runs/bucket=<b>/         runs table, one row per run_id, hash-bucketed
     exports/run=<run_id>/    one headed CSV file per run, export column order
 
@@ -15,7 +15,9 @@ partition columns keep their types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -38,6 +40,10 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+# A reader's nullValue also turns equal texts into NULL, empty ones included; no field holds this one.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+PICK_FILES = StructType([*S.PICK.fields, StructField("batch", StringType(), True)])
 EXPORT_SCHEMA = StructType(
     [StructField(c, StringType() if c == "ts_created" else S.PICK[c].dataType, True) for c in S.PICK_EXPORT_COLUMNS]
 )
@@ -79,22 +85,33 @@ class PickStore:
     # picks ---------------------------------------------------------------
     def read_picks(self) -> DataFrame:
         """The stored picks in table column order."""
-        return read_or_empty(self.spark, self.picks_path, S.PICK).select(*S.PICK_COLUMNS)
+        return read_or_empty(self.spark, self.picks_path, PICK_FILES).select(*S.PICK_COLUMNS)
 
     def create_picks(self) -> None:
-        create_if_absent(self.spark, self.picks_path, S.PICK, ["season"])
+        create_if_absent(self.spark, self.picks_path, PICK_FILES, ["season", "batch"])
 
     def append_picks(self, picks: DataFrame) -> int:
-        """Append every row, repeats included, partitioned by season; returns the rows written.
+        """Append every row, repeats included; returns the rows written."""
+        return self._write_picks(picks, F.lit(uuid.uuid4().hex))
 
-        The row count is observed on the write itself, so it costs no second scan.
+    def replace_run_picks(self, picks: DataFrame) -> int:
+        """Store the picks of whole runs, each in a folder of its own; returns the rows written.
+
+        Storing a run again replaces its folder, so what a stopped attempt left behind never counts.
         """
+        return self._write_picks(picks, F.concat(F.lit("run-"), F.col("run_id")))
+
+    def _write_picks(self, picks: DataFrame, batch: Column) -> int:
         self.create_picks()
-        observed = Observation("appended_picks")
-        rows = picks.select(*[F.col(f.name).cast(f.dataType) for f in S.PICK]).observe(
+        # Observed on the write itself, so the count costs no second scan.
+        observed = Observation("written_picks")
+        rows = picks.select(*[F.col(f.name).cast(f.dataType) for f in S.PICK], batch.alias("batch")).observe(
             observed, F.count(F.lit(1)).alias("rows")
         )
-        rows.write.mode("append").partitionBy("season").parquet(self.picks_path)
+        (
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("season", "batch").parquet(self.picks_path)
+        )
         return int(observed.get["rows"])
 
     # runs ----------------------------------------------------------------
@@ -122,7 +139,7 @@ class PickStore:
         )
         merged = kept.select(*incoming.columns).unionByName(incoming).checkpoint(eager=True)
         (
-            merged.repartition("bucket")
+            merged.repartition("bucket", "run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -164,7 +181,7 @@ class PickStore:
         try:
             df = (
                 self.spark.read.schema(schema)
-                .options(**CSV_OPTIONS)
+                .options(**CSV_READ_OPTIONS)
                 .option("multiLine", "true")
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.csv")
@@ -177,32 +194,33 @@ class PickStore:
         return df.select(*S.PICK_EXPORT_COLUMNS)
 
 
+def new_by_key(df: DataFrame, path: str, key: list[str], schema: StructType,
+               partition_by: list[str] | None = None, touched: DataFrame | None = None) -> DataFrame:
+    """The rows of ``df`` whose key the table at ``path`` does not hold yet.
+
+    Only the key columns of the stored table are read, and with
+    ``partition_by`` (whose values the key determines) only partitions the
+    batch touches: ``touched`` where given, else those of ``df``.
+    """
+    stored = read_or_empty(df.sparkSession, path, schema)
+    if partition_by:
+        # One row per partition value, so the list is broadcast and prunes the stored scan.
+        touched = touched if touched is not None else df.select(*partition_by).distinct()
+        stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
+    return df.join(stored.select(*key), key, "left_anti").select(*schema.fieldNames())
+
+
 def append_new_by_key(df: DataFrame, path: str, key: list[str], schema: StructType,
-                      partition_by: list[str] | None = None) -> None:
-    """Append the rows whose key the table at ``path`` does not hold yet.
+                      partition_by: list[str] | None = None, touched: DataFrame | None = None) -> None:
+    """Append what ``new_by_key`` finds; the same batch again, or one resumed after a stop, adds nothing twice.
 
-    Re-running the same batch, or resuming after a stop, adds nothing twice.
-    Only the key columns of the stored table are read for the anti-join, and
-    with ``partition_by`` (whose values the key determines) only the partitions
-    the batch touches.
     With ``partition_by``, rows are range-partitioned by the partition
     columns and key first, so each task writes a few partition folders and
     a large partition is still split over several tasks.
     """
-    spark = df.sparkSession
-    stored = read_or_empty(spark, path, schema)
-    if partition_by:
-        # Only partitions the batch touches can hold its keys; one row per
-        # partition value, so the list is broadcast and the stored scan is
-        # pruned to those partitions.
-        touched = df.select(*partition_by).distinct()
-        stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
-    stored = stored.select(*key)
-    fresh = df.join(stored, key, "left_anti").select(*schema.fieldNames())
-    if partition_by:
-        order = [*partition_by, *[k for k in key if k not in partition_by]]
-        fresh = fresh.repartitionByRange(*order)
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    fresh = new_by_key(df, path, key, schema, partition_by, touched)
+    if not partition_by:
+        fresh.write.mode("append").parquet(path)
+        return
+    order = [*partition_by, *[k for k in key if k not in partition_by]]
+    fresh.repartitionByRange(*order).write.mode("append").partitionBy(*partition_by).parquet(path)

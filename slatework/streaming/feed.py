@@ -12,10 +12,9 @@ no loss and no duplication.
   the kept one only if it is newer by that order.
 * Price board: the changed latest quotes of a batch are priced against the
   static model probability table and replace those keys' board rows.
-* Hourly counts: re-deliveries (identical rows, so equal received_at) are
-  dropped with state bounded by a watermark on received_at; quotes are then
-  counted per book and tumbling hour of quoted_at, with no watermark on
-  quoted_at, so a quote counts however late it lands.
+* Hourly counts: each batch appends the quotes whose id has not landed yet;
+  counts per book and hour are an aggregation of the landed quotes. Nothing
+  expires, so a quote counts once however late or often it arrives.
 
 State of the latest-quote aggregation is one row per key; on a large feed,
 run the session with the RocksDB state store provider.
@@ -26,15 +25,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from .. import schemas as S
 from ..functions import odds
-from ..functions.timefmt import utc_instant
 from ..operators import board
 from ..operators.quotes import LATEST_COLUMNS, QUOTE_KEY
 from ..session import ensure_checkpoint_dir, new_work_dir
 from ..sources import tables as T
+from ..sources.store import append_new_by_key, read_or_empty
 from .changelog import ChangelogTable
 
 LATEST_SCHEMA = StructType([S.QUOTE[c] for c in LATEST_COLUMNS])
@@ -50,27 +49,19 @@ BOARD_SCHEMA = StructType(
         StructField("priced", BooleanType(), True),
     ]
 )
-HOURLY_KEY = ["book", "window_start"]
-HOURLY_SCHEMA = StructType(
-    [
-        S.QUOTE["book"],
-        StructField("window_start", TimestampNTZType(), True),
-        StructField("window_end", TimestampNTZType(), True),
-        StructField("n_quotes", LongType(), True),
-    ]
+# What hourly counts need of a quote. The month follows from the quote and narrows the search for its id.
+LANDED_KEY = ["quote_month", "quote_id"]
+LANDED_SCHEMA = StructType(
+    [S.QUOTE["quote_id"], S.QUOTE["book"], S.QUOTE["quoted_at"], StructField("quote_month", DateType(), True)]
 )
-# How far out of landing order a re-delivery may arrive and still be recognised.
-REDELIVERY_WINDOW = "1 hour"
 
 
-def quote_feed(spark: SparkSession, source_dir: str, file_glob: str = "odds_quotes*.parquet",
-               files_per_batch: int = 1) -> DataFrame:
-    """The odds feed as a stream over the Parquet files landed in ``source_dir``."""
+def quote_feed(spark: SparkSession, source_dir: str, bytes_per_batch: int = 10 << 30) -> DataFrame:
+    """The odds feed as a stream over ``odds_quotes*.parquet`` in ``source_dir``: files or folders of part files."""
     return (
         spark.readStream.schema(S.QUOTE)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(f"{source_dir}/odds_quotes*.parquet")
     )
 
 
@@ -133,24 +124,23 @@ def price_board_table(spark: SparkSession, work_dir: str) -> DataFrame:
     return rows.where(F.col("priced")).select(*board.STANDARD_COLUMNS)
 
 
-def hourly_updates(feed: DataFrame) -> DataFrame:
-    """Streaming distinct quotes per book and hour of posting; emits changed windows."""
-    landed = feed.withColumn("landed_at", utc_instant("received_at"))
-    once = landed.withWatermark("landed_at", REDELIVERY_WINDOW).dropDuplicates(["quote_id", "landed_at"])
-    counts = once.groupBy("book", F.window("quoted_at", "1 hour")).agg(F.count("*").alias("n_quotes"))
-    return counts.select(
-        "book", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_quotes"
-    )
+def start_hourly_counts(spark: SparkSession, feed: DataFrame, work_dir: str) -> StreamingQuery:
+    """Land each distinct quote once under ``<work_dir>/landed``; a replayed batch adds only what is missing."""
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        append_new_by_key(batch.dropDuplicates(LANDED_KEY), f"{work_dir}/landed", LANDED_KEY, LANDED_SCHEMA,
+                          ["quote_month"], batch.select("quote_month").distinct())
 
-def start_hourly_counts(spark: SparkSession, feed: DataFrame, work_dir: str) -> StreamingQuery:
-    """Keep ``<work_dir>/hourly`` current: per (book, hour) distinct quote counts."""
-    table = ChangelogTable(spark, f"{work_dir}/hourly", HOURLY_KEY, HOURLY_SCHEMA)
-    return _start(hourly_updates(feed), f"{work_dir}/checkpoint", lambda df, bid: table.write_batch(df, bid))
+    posted = feed.where(F.col("quoted_at").isNotNull()).select(
+        "quote_id", "book", "quoted_at", F.trunc(F.to_date("quoted_at"), "month").alias("quote_month"))
+    return _start(posted, f"{work_dir}/checkpoint", land)
 
 
 def hourly_counts_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    return ChangelogTable(spark, f"{work_dir}/hourly", HOURLY_KEY, HOURLY_SCHEMA).current()
+    """Distinct quotes per book and hour of posting, from the landed quotes."""
+    landed = read_or_empty(spark, f"{work_dir}/landed", LANDED_SCHEMA)
+    return landed.groupBy("book", F.window("quoted_at", "1 hour")).agg(F.count("*").alias("n_quotes")).select(
+        "book", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_quotes")
 
 
 # jobs over a folder of tables ----------------------------------------------------
@@ -168,19 +158,6 @@ def quotes_latest_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     return latest_quotes_table(spark, work)
 
 
-def compact_latest_quotes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the landed feed into the latest-quote table, fold its batches into a snapshot, read it back.
-
-    The table read after compaction starts from the snapshot, so its reads
-    no longer grow with the number of micro-batches written before it.
-    """
-    ensure_checkpoint_dir(spark)
-    work = work_dir or new_work_dir(spark, "compact_latest_quotes")
-    _run(start_latest_quotes(spark, quote_feed(spark, tables_dir), work))
-    ChangelogTable(spark, f"{work}/latest", QUOTE_KEY, LATEST_SCHEMA).compact()
-    return latest_quotes_table(spark, work)
-
-
 def price_board_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the landed feed into the price board; returns the board once caught up."""
     ensure_checkpoint_dir(spark)

@@ -51,23 +51,25 @@ def test_split_join_equals_plain_join(spark, how, null_safe):
     )
     plain = l.join(o, cond, how)
     plain = plain.select("l.*") if how in ("left_semi", "left_anti") else plain.select("l.*", "o.w")
-    for rows_per_split in (1, 7, 1000):
-        split = split_join(large, other, ["k", "line"], how, null_safe=null_safe, rows_per_split=rows_per_split)
+    for tasks in (1, 8, 100):
+        split = split_join(large, other, ["k", "line"], how, null_safe=null_safe, tasks=tasks)
         assert split.columns == plain.columns
-        assert _bag(split) == _bag(plain), (how, null_safe, rows_per_split)
+        assert _bag(split) == _bag(plain), (how, null_safe, tasks)
 
 
-def test_hot_keys_are_bounded_and_ordered(spark):
+def test_every_key_above_an_even_share_is_split(spark):
     large, _ = _frames(spark)
-    hot = hot_keys(large, ["k"], rows_per_split=10, max_hot_keys=5).collect()
+    hot = hot_keys(large, ["k"], tasks=7).collect()
     assert [(r["k"], r["_hot_splits"]) for r in hot] == [("hot", 7)]
-    assert hot_keys(large, ["k"], rows_per_split=1, max_hot_keys=1).count() == 1
+    # Made-up rows: 30 keys with 20 rows each and 400 with one; each of the 30 exceeds a share of 10.
+    rows = [(f"k{i % 30}", 1.0, i) for i in range(600)] + [(f"s{i}", 1.0, i) for i in range(400)]
+    assert hot_keys(spark.createDataFrame(rows, LARGE), ["k"], tasks=100).count() == 30
 
 
 def test_identical_copies_read_in_different_partitions_spread(spark):
     # Made-up rows: one row delivered 400 times, read in eight partitions.
     copies = spark.createDataFrame([("hot", 1.0, 7)] * 400, LARGE).repartition(8)
-    hot = hot_keys(copies, ["k"], rows_per_split=50)
+    hot = hot_keys(copies, ["k"], tasks=8)
     spread = spread_rows(copies, hot, ["k"], set())
     splits = spread.groupBy("_hot_split").count().collect()
     assert len(splits) > 1 and sum(r["count"] for r in splits) == 400
@@ -78,28 +80,28 @@ def test_hot_null_keys_spread_and_stay_unmatched(spark):
     rows = [(None, 1.0, i % 5) for i in range(300)] + [("k1", 1.0, 1), ("k1", 1.0, 2)]
     large = spark.createDataFrame(rows, LARGE).repartition(4)
     other = spark.createDataFrame([(None, 1.0, "n"), ("k1", 1.0, "a")], OTHER)
-    hot = hot_keys(large, ["k"], rows_per_split=20)
+    hot = hot_keys(large, ["k"], tasks=15)
     assert spread_rows(large, hot, ["k"], set()).select("_hot_split").distinct().count() > 1
     for how, want in (("left", 302), ("left_anti", 300), ("inner", 2), ("left_semi", 2)):
-        assert split_join(large, other, ["k"], how, rows_per_split=20).count() == want, how
-    assert split_join(large, other, ["k"], "inner", null_safe=("k",), rows_per_split=20).count() == 302
+        assert split_join(large, other, ["k"], how, tasks=15).count() == want, how
+    assert split_join(large, other, ["k"], "inner", null_safe=("k",), tasks=15).count() == 302
 
 
 def test_hot_game_is_split_and_results_do_not_change(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     feed, games = T.odds_quotes(spark, tables), T.schedule(spark, tables)
-    hot = hot_keys(feed, ["game_id"], rows_per_split=50).collect()
+    hot = hot_keys(feed, ["game_id"], tasks=60).collect()
     assert hot and hot[0]["_hot_splits"] > 1
-    assert _bag(quotes.quotes_after_kickoff(feed, games, rows_per_split=50)) == _bag(
+    assert _bag(quotes.quotes_after_kickoff(feed, games, tasks=60)) == _bag(
         quotes.quotes_after_kickoff(feed, games)
     )
-    assert _bag(quotes.closing_quotes(feed, games, rows_per_split=50)) == _bag(quotes.closing_quotes(feed, games))
+    assert _bag(quotes.closing_quotes(feed, games, tasks=60)) == _bag(quotes.closing_quotes(feed, games))
     stored, manifests = T.pick_log(spark, tables), T.run_manifests(spark, tables)
-    assert _bag(picks.orphan_picks(stored, manifests, rows_per_split=2)) == _bag(
+    assert _bag(picks.orphan_picks(stored, manifests, tasks=500)) == _bag(
         picks.orphan_picks(stored, manifests)
     )
     closing = quotes.closing_quotes(feed, games)
-    assert _bag(picks.closing_line_value(stored, closing, rows_per_split=2)) == _bag(
+    assert _bag(picks.closing_line_value(stored, closing, tasks=500)) == _bag(
         picks.closing_line_value(stored, closing)
     )
 
@@ -112,10 +114,10 @@ _LINES = st.sampled_from([1.0, 2.0, None, float("nan")])
 @given(
     large_rows=st.lists(st.tuples(_KEYS, _LINES, st.integers(0, 3)), min_size=0, max_size=40),
     other_rows=st.lists(st.tuples(_KEYS, _LINES, st.sampled_from(["x", "y"])), min_size=0, max_size=6),
-    rows_per_split=st.integers(1, 8),
+    tasks=st.integers(1, 40),
     null_safe=st.booleans(),
 )
-def test_split_join_equals_plain_join_on_random_rows(spark, large_rows, other_rows, rows_per_split, null_safe):
+def test_split_join_equals_plain_join_on_random_rows(spark, large_rows, other_rows, tasks, null_safe):
     # Made-up rows drawn at random: repeated rows, NULL and NaN keys.
     large = spark.createDataFrame(large_rows, LARGE)
     other = spark.createDataFrame(other_rows, OTHER)
@@ -126,5 +128,5 @@ def test_split_join_equals_plain_join_on_random_rows(spark, large_rows, other_ro
     for how in ("inner", "left", "left_anti"):
         plain = l.join(o, cond, how)
         plain = plain.select("l.*") if how == "left_anti" else plain.select("l.*", "o.w")
-        split = split_join(large, other, ["k", "line"], how, null_safe=safe, rows_per_split=rows_per_split)
+        split = split_join(large, other, ["k", "line"], how, null_safe=safe, tasks=tasks)
         assert _bag(split) == _bag(plain), how

@@ -49,7 +49,7 @@ def test_hot_game_is_shuffled_by_game_and_split(spark, tables_root):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = quotes_after_kickoff(odds_quotes(spark, tables), schedule(spark, tables), rows_per_split=50)
+        df = quotes_after_kickoff(odds_quotes(spark, tables), schedule(spark, tables), tasks=60)
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -62,7 +62,6 @@ WRITING = [
     ("quotes_history_latest", jobs.quotes_history_latest, jobs_sql.LATEST_LANDED_QUOTE_PER_KEY),
     ("quotes_latest_stream", feed.quotes_latest_stream, feed_sql.LATEST_QUOTE_PER_KEY_STREAMED),
     ("price_board_stream", feed.price_board_stream, feed_sql.PRICE_BOARD_STREAMED),
-    ("compact_changelog", feed.compact_latest_quotes, feed_sql.LATEST_QUOTE_PER_KEY_STREAMED),
     ("quotes_hourly_counts_stream", feed.quotes_hourly_counts_stream, feed_sql.DISTINCT_QUOTES_PER_BOOK_AND_HOUR),
 ]
 

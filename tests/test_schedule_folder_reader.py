@@ -54,8 +54,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         path = tmp_path / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(lines) + "\n", encoding="utf-8")
-    for rows_per_split in (1, 1_000_000):
-        games = read_schedule_folder(spark, str(tmp_path), rows_per_split=rows_per_split)
+    for tasks in (1, 1_000):
+        games = read_schedule_folder(spark, str(tmp_path), tasks=tasks)
         assert games.columns == [*S.GAME_COLUMNS, "file_name"]
         got = Counter(tuple(r) for r in games.select(*S.GAME_COLUMNS).collect())
         assert got == _expected()

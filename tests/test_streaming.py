@@ -67,6 +67,24 @@ def test_latest_board_and_hourly_survive_a_restart(spark, tmp_path, tables_root)
     assert spark_rows(feed.hourly_counts_table(spark, work["hourly"]))[1] == spark_rows(expected_hourly)[1]
 
 
+def test_a_folder_of_part_files_and_a_late_file_count_whole(spark, tmp_path, tables_root):
+    tables = f"{tables_root}/sf0.001"
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "hourly")
+    quotes_in = odds_quotes(spark, tables)
+    months = quotes_in.withColumn("part", F.ntile(5).over(Window.orderBy("received_at", "quote_id")))
+    # The second-oldest part arrives last, after the others were streamed.
+    for late in (False, True):
+        rows = months.where((F.col("part") == 2) == F.lit(late)).drop("part")
+        rows.repartition(3).write.mode("append").parquet(f"{landing}/odds_quotes.parquet")
+        query = feed.start_hourly_counts(spark, feed.quote_feed(spark, landing), work)
+        query.awaitTermination()
+        assert query.exception() is None
+    counted = feed.hourly_counts_table(spark, work).agg(F.sum("n_quotes")).first()[0]
+    assert counted == quotes_in.where("quoted_at is not null").select("quote_id").distinct().count()
+    latest = feed.quotes_latest_stream(spark, landing)
+    assert spark_rows(latest)[1] == spark_rows(quotes.latest_quotes(quotes_in))[1]
+
+
 def test_compaction_keeps_the_current_rows(spark, tmp_path):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
