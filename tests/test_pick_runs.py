@@ -97,6 +97,6 @@ def test_rerunning_a_run_stores_its_picks_once(spark, tmp_path, tables_root):
     games = schedule(spark, f"{tables_root}/sf0.001")
     first, _ = run_preslate(spark, games, store, 2025, 3, "again", "2025-09-21 12:00:00")
     second, _ = run_preslate(spark, games, store, 2025, 3, "again", "2025-09-21 12:00:00")
-    assert first.rows >= 1 and second.rows == 0
+    assert first.rows >= 1 and second.rows == first.rows
     assert store.read_picks().count() == first.rows == store.read_exports().count()
     assert store.read_runs().count() == 1
