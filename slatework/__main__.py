@@ -12,14 +12,19 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import jobs, reports
+from .plans import jobs, outcomes, reports
 from .session import build_session
 from .sources.schedule_csv import read_schedule_folder
 from .streaming import feed
 
+def _own_functions(module) -> dict:
+    return {name: f for name, f in vars(module).items()
+            if not name.startswith("_") and callable(f) and getattr(f, "__module__", "") == module.__name__}
+
+
 JOBS = {
-    **{name: getattr(reports, name) for name in dir(reports) if not name.startswith("_")
-       and callable(getattr(reports, name)) and getattr(getattr(reports, name), "__module__", "") == reports.__name__},
+    **_own_functions(reports),
+    **_own_functions(outcomes),
     **{name: getattr(jobs, name) for name in jobs.__all__},
     "quotes_latest_stream": feed.quotes_latest_stream,
     "price_board_stream": feed.price_board_stream,

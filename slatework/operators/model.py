@@ -28,6 +28,13 @@ BASELINE_BOOK = "DraftKings"
 BASELINE_MIN_PROB = 0.52
 
 
+# Values of pick columns that a batch may leave out.
+PICK_DEFAULTS = {
+    "line": None, "z_score": 0.0, "robust_ev_percent": 0.0, "grade": "NO_PICK",
+    "kelly_fraction": 0.0, "stake_units": 0.0, "book": "DraftKings",
+}
+
+
 @dataclass(frozen=True)
 class ModelConfig:
     """Placeholder model settings: a probability floor and a Kelly scale."""
@@ -85,6 +92,11 @@ def stamp_run(df: DataFrame, run_id: str | F.Column, ts_created: datetime | str
     return df.withColumns({"run_id": rid.cast("string"), "ts_created": ts.cast("timestamp_ntz")})
 
 
+def with_pick_defaults(df: DataFrame) -> DataFrame:
+    """``df`` with the default value in each optional pick column that it lacks."""
+    return df.withColumns({name: F.lit(value) for name, value in PICK_DEFAULTS.items() if name not in df.columns})
+
+
 def project_picks(df: DataFrame) -> DataFrame:
     """The picks table's 18 columns in table order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.PICK])

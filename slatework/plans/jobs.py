@@ -8,19 +8,24 @@ to a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rules import pick_rules
-from ..operators.model import ModelConfig
+from ..functions.rules import game_rules, pick_rules
+from ..operators.model import ModelConfig, baseline_predict
 from ..operators.quotes import latest_quotes
 from ..operators.runs import runs_from_manifests
-from ..operators.validation import InvalidBatch, gate, invalid_rows
+from ..operators.sides import best_offers
+from ..operators.validation import InvalidBatch, gate, invalid_rows, with_violations
 from ..session import new_work_dir
 from ..sources import tables as T
 from ..sources.store import PickStore
 from .ingest import QuoteLanding, ScheduleLanding
-from .preslate import run_backfill, run_preslate, run_preslate_batch
+from .preslate import run_backfill, run_preslate, run_preslate_batch, run_slates
 
 # The sample weekly run: slate, model settings and run stamp.
 PRESLATE_SEASON = 2025
@@ -72,6 +77,35 @@ def preslate_backfill_resume(spark: SparkSession, tables_dir: str, store_root: s
     return store.read_picks()
 
 
+def files_to_picks(spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_id: str | None = None,
+                   profile: str = "prod", config: ModelConfig = ModelConfig(confidence_floor=0.55, kelly_scale=0.5)) -> DataFrame:
+    """Land schedule files, then store the picks of every landed slate; returns them with their runs' profile and settings.
+
+    Invalid lines are quarantined, and every valid one gives a pick.
+    """
+    root = store_root or new_work_dir(spark, "files_to_picks")
+    landing = ScheduleLanding(spark, f"{root}/schedule")
+    landing.ingest(T.schedule_files(spark, tables_dir))
+    store = PickStore(spark, root)
+    report = run_slates(store, baseline_predict(landing.master(), config), batch_id or uuid.uuid4().hex,
+                        profile=profile, settings_json=json.dumps(asdict(config)))
+    print(report.message())
+    setting = lambda name: F.get_json_object("settings_json", f"$.{name}").cast("double").alias(name)
+    return store.read_picks().join(store.read_runs().select("run_id", "profile", *map(setting, asdict(config))), "run_id")
+
+
+def model_picks(spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Store each scheduled game's best current offer by the model's probabilities; returns the picks as stored."""
+    store = _store(spark, store_root, "model_picks")
+    games = with_violations(T.schedule(spark, tables_dir), [rule for rule in game_rules() if rule[0] in ("season", "week")])
+    slates = games.where(F.size("violations") == 0).groupBy("game_id").agg(F.min(F.struct("season", "week")).alias("slate"))
+    offers = best_offers(T.side_quotes(spark, tables_dir), T.model_probs(spark, tables_dir))
+    scored = offers.join(slates, "game_id").select(*offers.columns, "slate.season", "slate.week")
+    report = run_slates(store, scored, batch_id or uuid.uuid4().hex)
+    print(report.message())
+    return store.read_picks()
+
+
 def picks_append(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Append every stored-pick-log row to a picks table; returns the table read back."""
     store = _store(spark, store_root, "picks_append")
@@ -140,6 +174,7 @@ def quotes_history_latest(spark: SparkSession, tables_dir: str, store_root: str
 
 
 __all__ = [
+    "files_to_picks", "model_picks",
     "picks_append", "picks_export_csv", "picks_gate", "preslate", "preslate_backfill_resume",
     "preslate_batch", "quotes_history_latest", "quotes_ingest", "runs_upsert", "schedule_ingest",
 ]

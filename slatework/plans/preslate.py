@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from .. import schemas as S
-from ..operators.model import ModelConfig, baseline_predict, project_picks, stamp_run, timestamp_literal
+from ..operators.model import ModelConfig, baseline_predict, project_picks, stamp_run, timestamp_literal, with_pick_defaults
 from ..operators.runs import DEFAULT_PROFILE, DEFAULT_SETTINGS_JSON
 from ..operators.schedule import filter_to_slates, games_for_slates, normalize_requests, requested_slates
 from ..operators.validation import InvalidBatch, gate_picks
@@ -190,6 +190,26 @@ def run_preslate_batch(
     return RunReport(rows=rows, runs=requests.count()), store.read_picks().join(asked, "run_id").select(*picks.columns)
 
 
+def run_slates(
+    store: PickStore,
+    scored: DataFrame,
+    batch_id: str,
+    ts_created: datetime | str | None = None,
+    profile: str = DEFAULT_PROFILE,
+    settings_json: str = DEFAULT_SETTINGS_JSON,
+) -> RunReport:
+    """Store scored picks as one run for each (season, week); optional columns that they lack take their defaults.
+
+    Run ids derive from ``batch_id`` and the slate, so doing a batch again replaces it.
+    """
+    ts_created = ts_created or utc_now()
+    run_id = derived_run_id(F.lit(batch_id), F.col("season"), F.col("week"))
+    picks = project_picks(stamp_run(with_pick_defaults(scored), run_id, ts_created))
+    runs = picks.select("run_id", "season", "week").distinct()
+    rows = store_run(store, picks, runs, profile=profile, settings_json=settings_json)
+    return RunReport(rows=rows, runs=runs.count())
+
+
 def pending_slates(requests: DataFrame, manifests: DataFrame, store: PickStore) -> DataFrame:
     """Requested slates that no manifest and no stored runs row has, with their first request time."""
     recorded = (
@@ -256,6 +276,6 @@ def next_pending_slates(
 
 __all__ = [
     "InvalidBatch", "ModelConfig", "PickStore", "RunReport", "batch_picks", "derived_run_id",
-    "pending_slates", "preslate_picks", "run_backfill", "run_preslate", "run_preslate_batch",
+    "pending_slates", "preslate_picks", "run_backfill", "run_preslate", "run_preslate_batch", "run_slates",
     "store_run",
 ]

@@ -106,6 +106,31 @@ QUOTE = _struct(
 )
 QUOTE_COLUMNS = QUOTE.fieldNames()
 
+# One bookmaker price that names the side it is for.
+SIDE_QUOTE = _struct(
+    ("price_id", LongType()),
+    ("game_id", StringType()),
+    ("market", StringType()),
+    ("line", DoubleType()),
+    ("side", StringType()),
+    ("price_american", IntegerType()),
+    ("book", StringType()),
+    ("quoted_at", TimestampNTZType()),
+)
+
+# One report of a final score; a later report has a higher id.
+GAME_RESULT = _struct(
+    ("report_id", LongType()),
+    ("game_id", StringType()),
+    ("season", IntegerType()),
+    ("week", IntegerType()),
+    ("home", StringType()),
+    ("away", StringType()),
+    ("home_score", IntegerType()),
+    ("away_score", IntegerType()),
+    ("reported_at", TimestampNTZType()),
+)
+
 # A model probability for one (game, market, line).
 MODEL_PROB = _struct(
     ("game_id", StringType()),
@@ -142,6 +167,8 @@ TABLES: dict[str, StructType] = {
     "run_manifests": MANIFEST,
     "pick_log": PICK,
     "slate_requests": SLATE_REQUEST,
+    "side_quotes": SIDE_QUOTE,
+    "game_results": GAME_RESULT,
 }
 
 # Market and grade codes accepted on a pick; compared exactly, case included.

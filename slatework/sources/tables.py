@@ -54,3 +54,11 @@ def pick_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "slate_requests")
+
+
+def side_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "side_quotes")
+
+
+def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "game_results")

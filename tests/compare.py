@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 
 TABLE_NAMES = (
-    "schedule", "schedule_files", "odds_quotes", "model_probs", "run_manifests", "pick_log", "slate_requests",
+    "schedule", "schedule_files", "odds_quotes", "model_probs", "run_manifests", "pick_log", "slate_requests", "side_quotes", "game_results",
 )
 
 
