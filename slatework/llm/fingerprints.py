@@ -1,12 +1,12 @@
 """Fingerprint texts by consistent weighted sampling of their words.
 
-A text is a bag of words weighted by their counts. Each word draws a gamma-based
-sample that depends on the word and its weight only; the smallest sample of
-each lot of words is the text's symbol there. Two texts agree in a symbol with
-the probability of their generalised Jaccard similarity (the sum of the smaller
-weights over the sum of the larger) within the lot. One draw per word instead
-of one per word and symbol makes the cost independent of the symbols' number.
-Built-in functions only; nothing is shuffled.
+A text is a bag of words weighted by their counts. For each symbol of the
+fingerprint, every distinct word draws a gamma-based sample that depends on the
+word, its weight and the symbol's place only; the smallest one gives the symbol.
+Two texts agree in a symbol with the probability of their generalised Jaccard
+similarity: the sum of the smaller weights over the sum of the larger.
+Built-in functions only. Samples are drawn in rows of words and not in arrays,
+as Spark compiles expressions on rows but interprets those on array elements.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lots that the words are dealt into, and symbols of a fingerprint at most.
-LOTS = 64
+#: Symbols of a fingerprint.
+SYMBOLS = 64
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -23,41 +23,36 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0xFFFF)) + 0.5) / 65536.0
 
 
-def _sample(word: Column, weight: Column) -> Column:
-    """lot (6 bits), log of the word's sample (40 bits) and symbol (16 bits) in one number, so that numbers sort as samples do.
+def _sample(word: Column, log_weight: Column, place: int) -> Column:
+    """Log of the word's sample (40 bits) and symbol (16 bits) in one number, so that numbers sort as samples do; null for no word.
 
     With r and c drawn from Gamma(2, 1) and b uniform, the weight is rounded to
     y = exp(r (t - b)), t = floor(ln(weight) / r + b), and the sample is c / (y exp(r)).
     """
-    more = F.xxhash64(word)
-    r = -F.log(_uniform(word, 0) * _uniform(word, 16))
-    c = -F.log(_uniform(word, 32) * _uniform(word, 48))
+    bits = F.xxhash64(word, F.lit(place)).bitwiseXOR(word)
+    more = F.xxhash64(bits)
+    r = -F.log(_uniform(bits, 0) * _uniform(bits, 16))
+    c = -F.log(_uniform(bits, 32) * _uniform(bits, 48))
     b = _uniform(more, 0)
-    t = F.floor(F.log(weight) / r + b)
+    t = F.floor(log_weight / r + b)
     order = ((F.log(c) - r * (t - b) - r + 250.0) * float(1 << 31)).cast("long")
-    lot = F.shiftrightunsigned(more, 58)
-    symbol = F.xxhash64(more, t).bitwiseAND(F.lit(0xFFFF))
-    return F.shiftleft(lot, 56) + F.shiftleft(order, 16) + symbol
+    symbol = (F.shiftrightunsigned(more, 16) + t).bitwiseAND(F.lit(0xFFFF))
+    return F.shiftleft(order, 16) + symbol
 
 
-def weighted_samples(df: DataFrame, text: str, out: str) -> DataFrame:
-    """``df`` with ``out``: the text's symbols as sorted integers (lot and symbol); none for null text or text without words.
+def weighted_samples(df: DataFrame, keys: list[str], text: str, out: str) -> DataFrame:
+    """``keys`` of each row of ``df`` and ``out``: the text's symbols as integers (place and symbol); none for null text or text without words.
 
-    Words are runs of characters other than ASCII white space. Equal texts have equal symbols.
+    ``keys`` tell the rows apart. Words are runs of characters other than ASCII
+    white space. Equal texts have equal symbols. Where the rows are dealt out by
+    some of the keys already, as after a join on them, nothing is shuffled.
     """
-    words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
-    hashed = F.sort_array(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word)))
-    lot = lambda x: F.shiftrightunsigned(x, 56)
-    df = df.withColumn("_w", hashed)
-    # Where each distinct word starts in the sorted words; the next start gives its count.
-    df = df.withColumn("_at", F.filter(
-        F.transform("_w", lambda w, i: F.when((i == 0) | (w != F.get("_w", i - 1)), i)), lambda i: i.isNotNull()))
-    df = df.withColumn("_n", F.zip_with(
-        "_at", F.slice("_at", F.lit(2), F.size("_at")), lambda a, b: F.coalesce(b, F.size("_w")) - a))
-    df = df.withColumn("_s", F.sort_array(F.zip_with("_at", "_n", lambda i, n: _sample(F.get("_w", i), n))))
-    first = F.filter("_s", lambda x, i: (i == 0) | (lot(x) != lot(F.get("_s", i - 1))))
-    symbols = F.transform(first, lambda x: (F.shiftleft(lot(x), 16) + x.bitwiseAND(F.lit(0xFFFF))).cast("int"))
-    return df.withColumn(out, symbols).drop("_w", "_at", "_n", "_s")
+    words = df.select(*keys, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")).alias("_word"))
+    words = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word"))
+    weighted = words.groupBy(*keys, "_word").agg(F.count("*").alias("_n")).select(*keys, "_word", F.log("_n").alias("_log"))
+    least = weighted.groupBy(*keys).agg(*[F.min(_sample(F.col("_word"), F.col("_log"), i)).alias(f"_{i}") for i in range(SYMBOLS)])
+    symbols = F.array(*[(F.col(f"_{i}").bitwiseAND(F.lit(0xFFFF)) + (i << 16)).cast("int") for i in range(SYMBOLS)])
+    return least.select(*keys, F.when(F.col("_0").isNull(), F.array().cast("array<int>")).otherwise(symbols).alias(out))
 
 
 def as_text(symbols: Column) -> Column:
@@ -66,6 +61,6 @@ def as_text(symbols: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of lots used by either text in which both have the same symbol; 1 where both have none."""
-    lots = F.size(F.array_union(F.transform(a, lambda x: F.shiftright(x, 16)), F.transform(b, lambda x: F.shiftright(x, 16))))
-    return F.when(lots == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / lots)
+    """The share of places in which both texts have the same symbol; 1 where both have none."""
+    places = F.greatest(F.size(a), F.size(b))
+    return F.when(places == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / places)

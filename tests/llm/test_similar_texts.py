@@ -62,14 +62,32 @@ def test_every_word_in_a_repeated_window_goes(spark):
         assert WORD.findall(row["text"] or "") == WORD.findall(kept)
 
 
+def likenesses(spark, pairs: list[tuple[str, str]]) -> list:
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "id int, a string, b string")
+    x, y = (fingerprints.weighted_samples(rows, ["id"], side, out) for side, out in (("a", "x"), ("b", "y")))
+    return rows.join(x, "id").join(y, "id").select("a", "b", fingerprints.likeness(F.col("x"), F.col("y")).alias("likeness")).collect()
+
+
 def test_likeness_follows_weighted_jaccard(spark):
     texts = [row[1] for row in corpus() if len(WORD.findall(row[1] or "")) > 100][:12]
     pairs = [(a, b) for a in texts for b in (a, " ".join(a.split()[: len(a.split()) // 2] + texts[0].split()))]
-    rows = fingerprints.weighted_samples(spark.createDataFrame(pairs, "a string, b string"), "a", "x")
-    rows = fingerprints.weighted_samples(rows, "b", "y").select("a", "b", fingerprints.likeness(F.col("x"), F.col("y")).alias("likeness"))
+    rows = likenesses(spark, pairs)
     errors = []
-    for row in rows.collect():
+    for row in rows:
         a, b = Counter(WORD.findall(row["a"])), Counter(WORD.findall(row["b"]))
         errors.append(row["likeness"] - sum((a & b).values()) / sum((a | b).values()))
         assert row["a"] != row["b"] or row["likeness"] == 1
     assert abs(sum(errors) / len(errors)) < 0.08 and max(map(abs, errors)) < 0.35
+
+
+def test_frequent_words_count_in_full(spark):
+    # Made-up texts that share one word 1,000 times and differ in 63 others: similarity 1000 / 1126.
+    others = lambda i, side: " ".join(f"{side}{i}x{j}" for j in range(63))
+    pairs = [("the " * 1000 + others(i, "a"), "the " * 1000 + others(i, "b")) for i in range(10)]
+    found = [row["likeness"] for row in likenesses(spark, pairs)]
+    assert abs(sum(found) / len(found) - 1000 / 1126) < 0.1
+
+
+def test_texts_without_words_are_alike(spark):
+    assert [row["likeness"] for row in likenesses(spark, [(None, " \n")])] == [1]
+    assert [row["likeness"] for row in likenesses(spark, [("", "word")])] == [0]
