@@ -9,8 +9,9 @@ would rule out little. Texts are therefore first gathered by min-hash bands:
 texts that are alike to 0.8 share a band with a probability beyond 1 - 1e-7.
 Each gathering is then searched by a tree. Equal sets are one text throughout.
 A gathering too large for one task is searched in parts: all parts hold a few
-common texts, which tie near copies together, and texts that these do not tie
-in are then compared with every part.
+common texts, which tie near copies together. Texts that these do not tie in are
+then compared with every part if they are few, and else, as where a passage and
+not near copies holds the gathering together, with the texts of their bands.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -183,8 +184,7 @@ def link_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     met = written(banded.join(met, "band").select("doc", "least", "n_shingles").distinct(), "meetings")
     gathered = connected_components(met.select(F.col("doc").alias("a"), F.col("least").alias("b"))).toDF("doc", "gathering")
     gathered = gathered.join(met.groupBy("doc").agg(F.first("n_shingles").alias("n_shingles")), "doc")
-    sizes = gathered.groupBy("gathering").agg(F.greatest(
-        F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
+    sizes = gathered.groupBy("gathering").agg(_parts(F.col("n_shingles")).alias("parts"))
     gathered = written(gathered.join(sizes, "gathering").select(
         "doc", "gathering", "parts", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")), "gathered")
     sets = written(gathered.join(_shingles_of(df, gathered), "doc"), "shingles")
@@ -192,7 +192,13 @@ def link_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     split = sets.where("parts > 1")
     if not split.isEmpty():
         links = written(_search(_with_common(split)), "part_links")
-        links = links.union(_search(_with_strays(split, links)))
+        strays = written(_strays(split, links), "strays")
+        crowded = strays.groupBy("gathering").agg(_parts(F.length("shingles") / 8).alias("n")).where("n > 1").select("gathering")
+        crowded = written(crowded, "crowded")
+        few = strays.join(crowded, "gathering", "left_anti")
+        links = links.union(_search(_with_strays(split, few)))
+        if not crowded.isEmpty():
+            links = links.union(_search(_with_band_mates(split.join(crowded, "gathering", "left_semi"), strays, features)))
         tied = tied.union(connected_components(links))
     tied = tied.toDF("first", "component_id")
     of_set = written(first.join(tied, "first", "left").select("set", F.coalesce("component_id", "first").alias("component_id")), "set_components")
@@ -200,6 +206,11 @@ def link_texts(df: DataFrame, key: str, text: str) -> DataFrame:
         "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"))
 
 
+def _parts(n_shingles: Column) -> Column:
+    """How many tasks the texts of a group need."""
+    return F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum(n_shingles) / PART_SHINGLES)).cast("int")
+
+
 def _everywhere(rows: DataFrame) -> DataFrame:
     """Copies of ``rows`` in every part of their gathering."""
     return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -211,8 +222,8 @@ def _with_common(split: DataFrame) -> DataFrame:
     return split.union(_everywhere(split.join(least.select("doc"), "doc", "left_semi")).select(*split.columns))
 
 
-def _with_strays(split: DataFrame, links: DataFrame) -> DataFrame:
-    """The parts of split gatherings with, in each, all texts outside the gathering's largest component.
+def _strays(split: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts of split gatherings outside their gathering's largest component.
 
     A link that the first search missed joins two parts and two components, so one of its ends is such a text.
     """
@@ -220,9 +231,41 @@ def _with_strays(split: DataFrame, links: DataFrame) -> DataFrame:
     sizes = tied.groupBy("gathering", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("gathering").agg(F.max_by("component", F.struct("n", "component")).alias("component"))
     strays = tied.join(largest, ["gathering", "component"], "left_anti").select("doc")
-    strays = _everywhere(split.join(strays, "doc", "left_semi")).select(*split.columns)
+    return split.join(strays, "doc", "left_semi").select(*split.columns)
+
+
+def _with_strays(split: DataFrame, strays: DataFrame) -> DataFrame:
+    """The parts of the gatherings that have ``strays``, with all of these in each part."""
     searched = strays.select("gathering").distinct()
-    return split.join(searched, "gathering", "left_semi").union(strays)
+    return split.join(searched, "gathering", "left_semi").select(*split.columns).union(_everywhere(strays).select(*split.columns))
+
+
+def _with_band_mates(split: DataFrame, strays: DataFrame, features: DataFrame) -> DataFrame:
+    """Parts in which each stray meets every text that it shares a band with; a band stands in for the gathering.
+
+    A band's strays and its other texts are dealt into blocks of half a part.
+    Each part holds two blocks, one of them of strays.
+    """
+    bands = features.select("doc", F.explode(F.array_distinct("bands")).alias("band"))
+    texts = split.select("doc", (F.length("shingles") / 8).alias("n_shingles"))
+    texts = texts.join(strays.select("doc", F.lit(1).alias("stray")), "doc", "left").na.fill(0, ["stray"])
+    texts = written(texts.join(bands, "doc"), "band_texts")
+
+    def blocks(stray: int) -> Column:
+        of_kind = F.col("stray") == stray
+        return F.ceil(F.greatest(
+            2 * F.count_if(of_kind) / PART_TEXTS, 2 * F.sum(F.when(of_kind, F.col("n_shingles")).otherwise(0)) / PART_SHINGLES)).cast("int")
+
+    sizes = texts.groupBy("band").agg(blocks(1).alias("n_stray"), blocks(0).alias("n_other"), F.count("*").alias("n"))
+    met = texts.join(sizes.where("n > 1 and n_stray > 0"), "band")
+    dealt = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
+    own = F.when(F.col("stray") == 1, dealt("n_stray")).otherwise(F.col("n_stray") + dealt("n_other"))
+    total = F.col("n_stray") + F.col("n_other")
+    met = met.select("doc", "band", "n_stray", total.alias("total"), own.alias("own"), F.explode(F.sequence(F.lit(0), total - 1)).alias("other"))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    met = met.where((low < F.col("n_stray")) & ((low < high) | (F.col("total") == 1)))
+    met = met.select("doc", F.col("band").alias("gathering"), (low.cast("long") * F.col("total") + high).alias("part"))
+    return met.join(split.select("doc", "shingles"), "doc")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -43,6 +44,28 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, part_texts):
     assert len(found) == len(corpus())
 
 
+def test_a_shared_passage_does_not_fill_a_task(spark, monkeypatch):
+    # Made-up texts that share a passage but are no near copies, and a near copy of some of them.
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(60)
+    texts = [passage + words(60) for _ in range(300)]
+    texts += [text[:-2] + words(2) for text in texts[:20]]
+    rows = [(i, " ".join(text), None, None, None) for i, text in enumerate(texts)]
+    sizes, search = [], jaccard_join._search
+
+    def measured(parts):
+        sizes.extend(r["count"] for r in parts.groupBy("gathering", "part").count().collect())
+        return search(parts)
+
+    monkeypatch.setattr(jaccard_join, "_search", measured)
+    monkeypatch.setattr(jaccard_join, "PART_TEXTS", 40)
+    monkeypatch.setattr(jaccard_join, "COMMON", 2)
+    found = jaccard_join.link_texts(spark.createDataFrame(rows, SCHEMA), "doc_id", "text").collect()
+    assert {r["doc"]: (r["n_shingles"], r["component_id"]) for r in found} == linked(rows)
+    assert 20 < max(sizes) < 80
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(200, 200), (301, 300), (300, 301)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
