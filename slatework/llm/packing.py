@@ -9,6 +9,7 @@ product). Pieces are packed in lots of bounded size, so no task holds them all.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents, written
+from .tables import WORD, documents, written
 from .words import text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -29,80 +30,79 @@ SEGMENTS = 256
 LOT = 8_000
 END_ID = 1
 
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s']*)")
-_KEPT_WORDS = 400_000
+#: Distinct words and marks that a worker remembers.
+_KEPT = 400_000
+# Letters in lower case, single digits, and runs of ASCII marks but apostrophes make one token sequence each.
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+_OTHER = r"[^\t-\r !-&(-~À-ÖØ-öø-ÿ]"
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space and encode every word on its own.
+    """Token ids of texts, for tokenizers that drop white space and case and encode every word on its own.
 
     Words repeat, so each distinct one is encoded once and kept (up to
-    ``_KEPT_WORDS``). Plain words are split into letters and the punctuation
-    after them, which such tokenizers never join, and encoded many at a time:
-    the end-of-word tokens tell where each one ends.
+    ``_KEPT``). A word with any character whose treatment isn't plain, such as an apostrophe or a
+    combining accent, or with a special token in it, is left to the tokenizer as a whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._parts: dict[str, bytes] = {"": b""}
-        self._words: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self._words) > _KEPT_WORDS:
-            self._words.clear()
-        if len(self._parts) > _KEPT_WORDS:
-            self._parts = {"": b""}
-        new = words - self._words.keys()
-        plain = {}
-        for word in new:
-            text = word.decode()
-            if match := _PLAIN.fullmatch(text):
-                plain[word] = (match[1].lower(), match[2])
-            else:
-                self._words[word] = self._ids(text).tobytes()
-        letters = list({a for a, _ in plain.values()} - self._parts.keys())
-        if letters:
-            ids = self._ids(" ".join(letters))
-            ends = np.flatnonzero(self._ends[ids]) + 1
-            data, low = ids.tobytes(), 0
-            for text, high in zip(letters, (4 * ends).tolist(), strict=True):
-                self._parts[text] = data[low:high]
-                low = high
-        for marks in {b for _, b in plain.values()} - self._parts.keys():
-            self._parts[marks] = self._ids(marks).tobytes()
-        for word, (a, b) in plain.items():
-            self._words[word] = self._parts[a] + self._parts[b]
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
-        self._learn(set().union(*split))
-        known = self._words
-        for words in split:
-            yield b"".join([known[word] for word in words])
+        self._model, self._bytes = self._tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._other = re.compile("|".join([_OTHER, *special]))
+        self._known: dict[str, bytes] = {}
+
+    def _parts(self, text: str) -> list[str]:
+        if not self._other.search(text):
+            return _PARTS.findall(text.lower())
+        parts = []
+        for word in re.findall(WORD, text):
+            parts += [word] if self._other.search(word) else _PARTS.findall(word.lower())
+        return parts
+
+    def _ids(self, part: str) -> bytes:
+        if self._other.search(part):
+            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+        else:
+            if not part.isascii():
+                part = self._bytes.pre_tokenize_str(part)[0][0]
+            ids = [token.id for token in self._model.tokenize(part)]
+        return np.array(ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        parts = self._parts(text)
+        if len(self._known) > _KEPT:
+            self._known.clear()
+        known = self._known
+        for part in parts:
+            if part not in known:
+                known[part] = self._ids(part)
+        return b"".join([known[part] for part in parts])
+
+
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process; it outlives a task, with the words it has met."""
+    return WordEncoder(path)
 
 
 def cut_texts(df: DataFrame, key: str, text: str, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``length`` ids of every text, its end id included: key, start, length, ids_crc32, doc_tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             keys = batch.column(0)
             for first, texts in text_slices(batch.column(1)):
                 rows, starts, lengths, sums, totals = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode(texts.cast(pa.large_binary()).to_pylist()), first):
-                    ids += end
+                for row, text_value in enumerate(texts.to_pylist(), first):
+                    ids = encoder.encode(text_value) + end
                     for low in range(0, len(ids), 4 * length):
                         piece = ids[low : low + 4 * length]
                         rows.append(row)
@@ -181,9 +181,12 @@ def pack_pieces(pieces: DataFrame, tokens: str, loss_tokens: str, *, max_tokens:
 
 
 def packed_texts(df: DataFrame, tokenizer: str) -> DataFrame:
-    """Every id of all texts of ``df`` (doc_id, text) in exactly one sequence of at most 2048; null text is empty."""
-    pieces = written(cut_texts(df, "doc_id", "text", tokenizer), "pieces")
-    return pack_pieces(pieces, "length", "length").select(
+    """Every id of all texts of ``df`` (doc_id, text) in exactly one sequence of at most 2048; null text is empty.
+
+    All ids of a piece but its first bear loss, as nothing in the sequence leads up to that one.
+    """
+    pieces = written(cut_texts(df, "doc_id", "text", tokenizer).withColumn("loss_tokens", F.col("length") - 1), "pieces")
+    return pack_pieces(pieces, "length", "loss_tokens", max_loss_tokens=SEQUENCE_TOKENS - 1).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
