@@ -1,9 +1,11 @@
 """Mix sources to target weights by fitting each source's word budget exactly.
 
 Documents are counted by source and exact length. A source's budget is met
-with whole copies of everything, then an even share of every length, then a
-bounded knapsack over the lengths for the words still missing. Which documents
-of a length are taken follows a seeded hash, so reruns agree.
+with whole copies of everything; a bounded knapsack over the lengths then finds
+the documents whose words come nearest to what is still missing. In a large source,
+an even share of every length is taken first, and the knapsack chooses among the
+documents set aside for it. Which documents of a length are taken follows a
+seeded hash, so reruns agree.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql.window import Window
 
 from .tables import WORD, documents, written
 
-#: Parts that a length's documents are dealt into, so a very common length is not ranked in one task.
-PARTS = 64
+#: Documents of one source and length that a task puts in order, about.
+RANKED = 100_000
+#: Words that the knapsack chooses among, and documents of each length in it where a source has more words.
+KNAPSACK_WORDS, KNAPSACK_EACH = 4_000_000, 16
 
 
 def targets(sizes: dict, weights: list[int], share: float, most: float = 2.0) -> dict:
@@ -40,39 +44,59 @@ def targets(sizes: dict, weights: list[int], share: float, most: float = 2.0) ->
     return out
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come to ``budget`` as nearly as can be from below.
+def best_subset(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length have the largest sum of words within ``budget``.
 
-    An even share of every length leaves less than the sum of one document per
-    length; the largest lengths then shrink that below the longest document,
-    and a bounded knapsack (reachable sums as bits) closes the rest.
+    For every sum that can be reached, the step that first reached it is kept, so memory follows the budget alone.
     """
-    total = int(lengths @ counts)
-    if total <= budget:
-        return counts.copy()
-    taken = counts * budget // max(total, 1) if total < 2**31 else np.array([int(c) * budget // total for c in counts], np.int64)
-    rest = budget - int(lengths @ taken)
+    taken = np.zeros(len(lengths), np.int64)
+    step_of = np.full(max(budget, 0) + 1, -1, np.int32)
+    step_of[0] = 0
+    steps: list[tuple[int, int]] = [(0, 0)]
     for i in np.argsort(-lengths, kind="stable"):
-        if lengths[i] and rest > 2 * lengths.max():
-            more = min(int(counts[i] - taken[i]), 1)
-            taken[i] += more
-            rest -= more * int(lengths[i])
-    sums, steps, mask = 1, [], (1 << (rest + 1)) - 1
-    for i in np.argsort(lengths, kind="stable"):
-        left, block = int(min(counts[i] - taken[i], rest // lengths[i] if lengths[i] else 0)), 1
-        while left and not sums >> rest & 1:
+        length = int(lengths[i])
+        left, block = int(min(counts[i], budget // length)) if length else 0, 1
+        while left > 0 and step_of[-1] < 0:
             block = min(block, left)
-            steps.append((i, block, sums))
-            sums |= sums << block * int(lengths[i]) & mask
+            words = block * length
+            if words <= budget:
+                fresh = np.flatnonzero((step_of[:-words] >= 0) & (step_of[words:] < 0)) + words
+                step_of[fresh] = len(steps)
+                steps.append((int(i), block))
             left, block = left - block, 2 * block
-    at = sums.bit_length() - 1
-    for i, block, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += block
-            at -= block * int(lengths[i])
+    at = int(np.flatnonzero(step_of >= 0)[-1])
+    while at:
+        i, block = steps[step_of[at]]
+        taken[i] += block
+        at -= block * int(lengths[i])
     return taken
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each ascending length to take so that their words come to ``budget`` as nearly as can be from below.
+
+    Up to ``KNAPSACK_WORDS`` words the result is the best there is. Beyond that, an even share of the
+    lengths is taken first, and left so that half of the documents set aside fill it up.
+    """
+    total = sum(int(a) * int(b) for a, b in zip(lengths, counts))
+    if total <= budget:
+        return counts.copy()
+    aside = counts.copy()
+    if total > KNAPSACK_WORDS:
+        aside = np.minimum(counts, KNAPSACK_EACH)
+        aside[np.cumsum(lengths * aside) > KNAPSACK_WORDS] = 0
+    rest = counts - aside
+    others = total - int(lengths @ aside)
+    goal = min(max(budget - int(lengths @ aside) // 2, 0), others)
+    taken = np.array([int(n) * goal // max(others, 1) for n in rest], np.int64)
+    left = goal - sum(int(a) * int(b) for a, b in zip(lengths, taken))
+    for i in range(len(lengths) - 1, -1, -1):
+        more = min(int(rest[i] - taken[i]), left // int(lengths[i])) if lengths[i] else 0
+        taken[i] += more
+        left -= more * int(lengths[i])
+    return taken + best_subset(lengths, aside, min(budget - goal + left, int(lengths @ aside)))
+
+
 def mix_sources(df: DataFrame, source: str, size: str, budgets: dict, seed: int = 0) -> DataFrame:
     """``df`` with ``copies``: how often the mix takes each row, so that a source's sizes come near its budget.
 
@@ -84,30 +108,30 @@ def mix_sources(df: DataFrame, source: str, size: str, budgets: dict, seed: int
     df = df.drop("copies")
     columns = df.columns
     row = F.xxhash64(F.lit(seed), *columns)
+    parts = -(-df.count() // RANKED) or 1
     df = df.withColumns({"_size": F.coalesce(F.col(size), F.lit(0)).cast("long"), "_row": row}).withColumn(
-        "_part", F.pmod("_row", F.lit(PARTS)).cast("int"))
+        "_part", F.pmod("_row", F.lit(parts)))
     kind = df.schema[source].dataType.simpleString()
-    by_source = {None if k is None else k: v for k, v in budgets.items()}
 
     def plan(group: pd.DataFrame) -> pd.DataFrame:
         name = group["_source"].iloc[0]
-        budget = round(by_source.get(None if pd.isna(name) else name, 0.0))
-        group = group.sort_values(["_size", "_part"], ignore_index=True)
-        whole = int((group["_size"] * group["_n"]).sum())
+        budget = round(budgets.get(None if pd.isna(name) else name, 0.0))
+        group = group.sort_values("_size", ignore_index=True)
+        lengths, counts = group["_size"].to_numpy(np.int64), group["_n"].to_numpy(np.int64)
+        whole = sum(int(a) * int(b) for a, b in zip(lengths, counts))
         group["_copies"] = budget // whole if whole else 0
-        by_length = group.groupby("_size")["_n"].sum()
-        taken = fit_budget(by_length.index.to_numpy(np.int64), by_length.to_numpy(np.int64), budget % whole if whole else 0)
-        before = group.groupby("_size")["_n"].cumsum() - group["_n"]
-        quota = group["_size"].map(dict(zip(by_length.index, taken, strict=True)))
-        group["_more"] = np.clip(quota - before, 0, group["_n"])
-        return group[["_source", "_size", "_part", "_copies", "_more"]]
+        group["_take"] = fit_budget(lengths, counts, budget % whole if whole else 0)
+        return group[["_source", "_size", "_copies", "_take"]]
 
+    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     counted = df.groupBy(F.col(source).alias("_source"), "_size", "_part").agg(F.count("*").alias("_n"))
-    quotas = counted.groupBy("_source").applyInPandas(plan, f"_source {kind}, _size long, _part int, _copies long, _more long")
+    quotas = counted.groupBy("_source", "_size").agg(F.sum("_n").alias("_n")).groupBy("_source").applyInPandas(
+        plan, f"_source {kind}, _size long, _copies long, _take long")
+    before = F.sum("_n").over(Window.partitionBy("_source", "_size").orderBy("_part")) - F.col("_n")
+    own = counted.withColumn("_before", before).toDF("_s", "_l", "_p", "_n", "_before").join(quotas, same("_s", "_source") & (F.col("_l") == F.col("_size")))
+    own = own.select("_s", "_l", "_p", "_copies", (F.col("_take") - F.col("_before")).alias("_more"))
     ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(source, "_size", "_part").orderBy("_row")))
-    joined = ranked.withColumnRenamed("_size", "_s").withColumnRenamed("_part", "_p").join(
-        quotas, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_s") == F.col("_size")) & (F.col("_p") == F.col("_part"))
-    )
+    joined = ranked.join(own, same(source, "_s") & (F.col("_size") == F.col("_l")) & (F.col("_part") == F.col("_p")))
     return joined.select(*columns, (F.col("_copies") + (F.col("_rank") <= F.col("_more")).cast("long")).alias("copies"))
 
 

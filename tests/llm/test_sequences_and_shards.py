@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from made_up import SCHEMA, WORD, corpus
@@ -36,9 +39,12 @@ def test_packed_ids_are_those_of_the_texts(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    texts = {row[0]: row[1] or "" for row in corpus()}
+    # Made-up texts with combining accents, apostrophes, digits, other scripts and a special token.
+    odd = ["cafe\u0301 Cafe\u0301, E\u0301te\u0301", "don't it'S we'LL 'tis", "a1b22 ½ ² ß ẞ İI", "日本語 Дом x<|endoftext|>y", "a\u00a0b\u3000c\x1cd\x85", "µ×÷ª_^`~ \u0301a", "—“ok”…"]
+    rows = corpus() + [(1000 + i, text, None, None, None) for i, text in enumerate(odd)]
+    texts = {row[0]: row[1] or "" for row in rows}
     sequences, pieces = defaultdict(list), defaultdict(list)
-    for row in packing.packed_texts(spark.createDataFrame(corpus(), SCHEMA), path).collect():
+    for row in packing.packed_texts(spark.createDataFrame(rows, SCHEMA), path).collect():
         ids = np.array([*tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids, packing.END_ID], "<u4")
         assert row["doc_tokens"] == len(ids)
         assert row["ids_crc32"] == zlib.crc32(ids[row["start"]:row["start"] + row["length"]].tobytes())
@@ -53,6 +59,45 @@ def test_packed_ids_are_those_of_the_texts(spark):
     assert all(sum(length for _, length in parts) <= 2048 for parts in sequences.values())
 
 
+def test_no_sequence_exceeds_any_limit(spark):
+    rng = random.Random(9)
+    made = [(i, n := rng.randint(1, 100), rng.choice([0, n // 2, n])) for i in range(3000)]
+    pieces = spark.createDataFrame(made, "id int, tokens long, loss long")
+    limits = {"max_tokens": 100, "max_segments": 5, "max_loss_tokens": 60}
+    packed = defaultdict(list)
+    rows = [row for row in made if row[2] <= 60]
+    for row in packing.pack_pieces(pieces.where("loss <= 60"), "tokens", "loss", **limits).collect():
+        packed[row["sequence_id"]].append((row["segment"], row["offset"], row["tokens"], row["loss"]))
+    assert sum(map(len, packed.values())) == len(rows)
+    for parts in packed.values():
+        assert len(parts) <= 5 and sum(p[2] for p in parts) <= 100 and sum(p[3] for p in parts) <= 60
+        assert all(p[1] == sum(q[2] for q in parts if q[0] < p[0]) for p in parts)
+    # Little room is left where segments and loss allow it: near the fewest sequences that any packing needs.
+    fewest = max(sum(r[1] for r in rows) / 100, len(rows) / 5, sum(r[2] for r in rows) / 60)
+    assert len(packed) < 1.1 * fewest
+    with pytest.raises(PythonException, match="exceeds the limits"):
+        packing.pack_pieces(pieces, "tokens", "loss", **limits).collect()
+
+
+def test_the_knapsack_finds_the_best_total(monkeypatch):
+    rng = random.Random(3)
+    for trial in range(300):
+        lengths = np.array(sorted(rng.sample(range(60), rng.randint(1, 6))))
+        counts = np.array([rng.randint(1, 4) for _ in lengths])
+        budget = rng.randint(0, int(lengths @ counts) + 5)
+        sums = {0}
+        for length, n in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + k * length for s in sums for k in range(n + 1)}
+        taken = mixing.fit_budget(lengths, counts, budget)
+        assert lengths @ taken == max(s for s in sums if s <= budget) and ((taken >= 0) & (taken <= counts)).all()
+    # A source with more words than the knapsack takes is still met exactly.
+    monkeypatch.setattr(mixing, "KNAPSACK_WORDS", 20_000)
+    lengths, counts = np.arange(0, 900), np.full(900, 50)
+    for budget in (7, 12_345, 10**7, int(lengths @ counts) - 5):
+        taken = mixing.fit_budget(lengths, counts, budget)
+        assert lengths @ taken == budget and ((taken >= 0) & (taken <= counts)).all()
+
+
 def test_mix_meets_its_targets(spark):
     # The longest text would be most of its source, whose target then can't be met.
     rows = [row for row in corpus() if len(row[1] or "") < 5000]
