@@ -24,6 +24,8 @@ TRAINING_TEXTS = 20_000
 SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
+#: Letters times languages that are scored at once.
+_SCORED = 2_000_000
 
 #: First code point of stretches of the code space that belong to one script.
 SCRIPTS = [
@@ -86,7 +88,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     offsets, counts = first[:-1][order], counts[order]
     active = np.searchsorted(-counts, -np.arange(1, counts.max(initial=0) + 1), "right")
     stays = np.ones(scores.shape, bool)
-    top = np.zeros(len(scores), np.int8)
+    top = np.zeros(len(scores), np.int16)
     best = np.zeros((len(counts), scores.shape[1]), np.float32)
     for step, n in enumerate(active):
         at = offsets[:n] + step
@@ -98,7 +100,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
             top[at] = leader
             now = np.maximum(now, change)
         best[:n] = now + scores[at]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     current = best.argmax(axis=1) if len(best) else np.zeros(0, np.int64)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
@@ -121,9 +123,18 @@ class LanguageModel:
         self.barred = np.where(share >= 0.02, 0.0, -1e4).astype(np.float32)
 
     def word_scores(self, words: LetterWords) -> np.ndarray:
-        sums = np.zeros((len(words.buckets) + 1, len(self.languages)), np.float64)
-        np.cumsum(self.scores[words.buckets], axis=0, dtype=np.float64, out=sums[1:])
-        return (sums[words.ends + 1] - sums[words.starts]).astype(np.float32) + self.barred[words.script]
+        out = self.barred[words.script]
+        low, step = 0, max(1, _SCORED // max(len(self.languages), 1))
+        while low < len(words.starts):
+            # A stretch of words at a time, so memory doesn't follow letters times languages.
+            high = max(low + 1, int(np.searchsorted(words.ends, words.starts[low] + step)))
+            first = words.starts[low]
+            own = self.scores[words.buckets[first : words.ends[high - 1] + 1]]
+            sums = np.zeros((len(own) + 1, len(self.languages)), np.float64)
+            np.cumsum(own, axis=0, dtype=np.float64, out=sums[1:])
+            out[low:high] += (sums[words.ends[low:high] + 1 - first] - sums[words.starts[low:high] - first]).astype(np.float32)
+            low = high
+        return out
 
     def label(self, texts: pa.Array, penalty: float) -> tuple[LetterWords, np.ndarray]:
         words = LetterWords(texts)

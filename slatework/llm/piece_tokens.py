@@ -26,7 +26,7 @@ from .words import text_slices
 #: The character that stands for a space.
 SPACE = "▁"
 #: Words and pairs of tokens that a worker remembers, and the longest word worth it.
-_KEPT, _KEPT_LENGTH = 300_000, 40
+_KEPT, _KEPT_LENGTH = 200_000, 40
 _NEVER = float("-inf")
 
 

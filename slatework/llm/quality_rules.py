@@ -1,8 +1,9 @@
 """Judge text quality by rules that vote or abstain, weighed by how reliable they prove to be.
 
-No rule decides alone. Expectation-maximisation over the counts of vote
-patterns estimates how often each rule is right about good and about bad text;
-the posterior probability of good text then replaces an all-must-pass filter.
+No rule decides alone. Rules overlap, so bad text usually fails several of them.
+Expectation-maximisation over the counts of vote patterns estimates how often
+each rule is right about good and about bad text, from a prior that the votes
+move; the posterior probability of good text then replaces an all-must-pass filter.
 Only built-in column functions run on the texts.
 """
 
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from .tables import WORD, documents, written
 
-#: Good text fails a rule in at most one of 500 votes.
-RIGHT_ON_GOOD = 0.998
+#: Votes that a rule's prior counts for.
+PRIOR_VOTES = 20.0
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
+MEASURES = ["n_words", "word_chars", "n_distinct", "n_symbols", "n_symbol_ends", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -38,7 +39,8 @@ def _joined_hashes(hashes: str, width: int) -> Column:
 def text_measures(df: DataFrame, text: str) -> DataFrame:
     """``df`` without ``text``, with counts that describe it; a null text counts as empty.
 
-    n_words, word_chars (code points in words), n_symbols (``#*$%&|<>``),
+    n_words, word_chars (code points in words), n_distinct words, n_symbols
+    (``#*$%&|<>``), n_symbol_ends (words that end in one),
     n_lines and n_dup_lines (lines with a word; those equal to an earlier one),
     n_repeat_words (words in windows of 8 words that the text holds more than
     once), n_upper, n_marks (``!`` and ``?``). Columns of these names are replaced.
@@ -51,6 +53,7 @@ def text_measures(df: DataFrame, text: str) -> DataFrame:
         .withColumn("_words", _words(F.col("_text")))
         .withColumn("_lines", F.filter(F.split("_text", "\n", -1), lambda line: line.rlike(WORD)))
         .withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
+        .withColumn("n_distinct", F.size(F.array_distinct("_hashes")).cast("long"))
     )
     for width in (1, 2, 4):
         measured = measured.withColumn("_hashes", _joined_hashes("_hashes", width))
@@ -59,7 +62,9 @@ def text_measures(df: DataFrame, text: str) -> DataFrame:
         F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - (window - 1), F.lit(0))).alias("_hashes"),
         F.size("_words").cast("long").alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        "n_distinct",
         count(r"[#*$%&|<>]").alias("n_symbols"),
+        count(r"[#*$%&|<>](?![^\x20\x09-\x0D])").alias("n_symbol_ends"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         count(r"\p{Lu}").alias("n_upper"),
@@ -87,12 +92,17 @@ def text_measures(df: DataFrame, text: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad at ``bad`` or more, good at ``good`` or less, and abstains between or without a value."""
+    """Votes bad at ``bad`` or more, good at ``good`` or less, and abstains between or without a value.
+
+    The last two are the shares of its votes that are thought right, before any are seen.
+    """
 
     name: str
     measure: Column
     good: float
     bad: float
+    right_on_good: float = 0.98
+    right_on_bad: float = 0.5
 
     def vote(self) -> Column:
         return F.when(self.measure >= self.bad, -1).when(self.measure <= self.good, 1).otherwise(0)
@@ -105,6 +115,9 @@ def _per(part: str, whole: str) -> Column:
 def default_rules() -> list[Rule]:
     return [
         Rule("symbols", _per("n_symbols", "n_words"), 0.05, 0.2),
+        Rule("symbol_ends", _per("n_symbol_ends", "n_words"), 0.03, 0.1),
+        # Long texts repeat their words by nature.
+        Rule("few_words", F.when(F.col("n_words") <= 2000, _per("n_words", "n_distinct")), 2.5, 4.0),
         Rule("capitals", _per("n_upper", "word_chars"), 0.15, 0.35),
         Rule("marks", _per("n_marks", "n_words"), 0.05, 0.25),
         Rule("repeated_lines", _per("n_dup_lines", "n_lines"), 0.1, 0.3),
@@ -134,24 +147,24 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _maximise(weighed: Column, rules: int) -> Column:
-    """The reliability that fits vote patterns weighed by how many ``good`` texts and texts at all (``n``) have them."""
+def _maximise(weighed: Column, start: Column) -> Column:
+    """The reliability that fits vote patterns weighed by how many ``good`` texts and texts at all (``n``) have them, and the prior ``start``."""
 
     def total(part: Callable[[Column], Column], where: Callable[[Column], Column] = lambda p: F.lit(True)) -> Column:
         return F.aggregate(weighed, F.lit(0.0), lambda t, p: t + F.when(where(p), part(p)).otherwise(0.0))
 
-    def rate(part: Column, whole: Column) -> Column:
-        return F.least(F.greatest((part + 1) / (whole + 2), F.lit(0.001)), F.lit(0.999))
+    def rate(part: Column, whole: Column, prior: Column) -> Column:
+        return (part + PRIOR_VOTES * prior) / (whole + PRIOR_VOTES)
 
-    def right(part: Callable[[Column], Column], side: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(rules - 1)), lambda i: rate(
-            total(part, lambda p: F.get(p["votes"], i) == side), total(part, lambda p: F.get(p["votes"], i) != 0)))
+    def right(part: Callable[[Column], Column], side: int, prior: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(prior) - 1), lambda i: rate(
+            total(part, lambda p: F.get(p["votes"], i) == side), total(part, lambda p: F.get(p["votes"], i) != 0), F.get(prior, i)))
 
     good, bad = lambda p: p["good"], lambda p: p["n"] - p["good"]
     return F.struct(
-        rate(total(good), total(lambda p: p["n"])).alias("good"),
-        F.transform(right(good, 1), lambda r: F.greatest(r, F.lit(RIGHT_ON_GOOD))).alias("right_on_good"),
-        right(bad, -1).alias("right_on_bad"))
+        rate(total(good), total(lambda p: p["n"]), start["good"]).alias("good"),
+        right(good, 1, start["right_on_good"]).alias("right_on_good"),
+        right(bad, -1, start["right_on_bad"]).alias("right_on_bad"))
 
 
 def _posterior(now: Column, votes: Column) -> Column:
@@ -164,23 +177,20 @@ def _posterior(now: Column, votes: Column) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(F.sequence(F.lit(0), F.size(votes) - 1), prior, evidence)))
 
 
-def estimate_reliability(votes: DataFrame, names: list[str], rounds: int = 15) -> Reliability:
+def estimate_reliability(votes: DataFrame, names: list[str], start: Reliability, rounds: int = 30) -> Reliability:
     """Expectation-maximisation over the counts of vote patterns, at most 3 to the number of rules of them.
 
-    Bad text comes in kinds that fail different rules, which votes alone can't
-    tell from good text that fails one. So a rule is held to be right about
-    good text in ``RIGHT_ON_GOOD`` of its votes at least, as the rules are
-    written to be. Without any votes the start is returned. All rounds run in
-    one query, as a fold over the gathered patterns.
+    ``start`` is where it begins and the prior that it is held to, worth
+    ``PRIOR_VOTES`` votes of each rule. Without any votes it is returned. All
+    rounds run in one query, as a fold over the gathered patterns.
     """
-    start = Reliability(0.9, [RIGHT_ON_GOOD] * len(names), [0.3] * len(names))
     counted = votes.groupBy(F.array(*names).alias("votes")).agg(F.count("*").cast("double").alias("n"))
     patterns = counted.agg(F.collect_list(F.struct("votes", "n")).alias("patterns"))
 
     def turn(now: Column, _: Column) -> Column:
         weighed = F.transform("patterns", lambda p: F.struct(
             p["votes"].alias("votes"), p["n"].alias("n"), (p["n"] * _posterior(now, p["votes"])).alias("good")))
-        return _let(weighed, lambda w: _maximise(w, len(names)))
+        return _let(weighed, lambda w: _maximise(w, first))
 
     first = F.struct(
         F.lit(start.good).alias("good"), F.array(*map(F.lit, start.right_on_good)).alias("right_on_good"),
@@ -201,7 +211,9 @@ def judge_quality(df: DataFrame, text: str, rules: list[Rule] | None = None) ->
     names = [f"_vote_{rule.name}" for rule in rules]
     voted = measured.withColumns({name: rule.vote() for name, rule in zip(names, rules, strict=True)})
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    quality = estimate_reliability(voted, names).posterior(names)
+    start = Reliability(0.9, [rule.right_on_good for rule in rules], [rule.right_on_bad for rule in rules])
+    # Texts that fail outright would teach the rules about a kind of bad text that they needn't find.
+    quality = estimate_reliability(voted.where(~failed), names, start).posterior(names)
     return voted.withColumns({"base_failed": failed, "quality": quality}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).drop(*names)
 

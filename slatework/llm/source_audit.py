@@ -30,6 +30,8 @@ LEAST_DOCUMENTS = 3
 TERM_RANKS = 200
 #: Terms of one transducer, about, and terms whose transducers the tasks hold at once; for more, the texts are read again.
 PART_TERMS, HELD_TERMS = 200_000, 5_000_000
+#: Rows of counts that a task adds up before it passes them on.
+HELD_ROWS = 150_000
 #: Terms times sources that one task compares at once.
 CELLS = 1 << 20
 #: Probabilities are counted in parts of this.
@@ -64,6 +66,27 @@ def _count(*codes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [distinct, *out[::-1]], n
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the last column of rows that agree in all others, as far as ``HELD_ROWS`` at a time allow."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > HELD_ROWS:
+            held = _sums(held)
+            rows = sum(map(len, held))
+            if rows > HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+    yield from _sums(held) if held else ()
+
+
+def _sums(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    *keys, n = batches[0].schema.names
+    table = pa.Table.from_batches(batches).group_by(keys, use_threads=False).aggregate([(n, "sum")])
+    return table.select([*keys, f"{n}_sum"]).rename_columns([*keys, n]).to_batches(max_chunksize=20_000)
+
+
 def _codes(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     encoded = column.dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy(zero_copy_only=False)
@@ -105,7 +128,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_vocabulary(df: DataFrame, least: int) -> DataFrame:
     """Transducers of the terms that at least ``least`` documents of a language hold, for ranges of them in order (part)."""
-    found = df.mapInArrow(_documents_by_term, "lang string, term string, documents long").groupBy("lang", "term").agg(F.sum("documents").alias("n"))
+    found = df.mapInArrow(lambda batches: _added_up(_documents_by_term(batches)), "lang string, term string, documents long").groupBy("lang", "term").agg(F.sum("documents").alias("n"))
     kept = written(found.where(F.col("n") >= least).select("lang", "term"), "kept_terms")
     parts = -(-kept.count() // PART_TERMS) or 1
     ordered = kept.repartitionByRange(parts, "lang", "term").sortWithinPartitions("lang", "term")
@@ -154,7 +177,7 @@ def _recount(df: DataFrame, held: dict) -> DataFrame:
                     [langs.take(pa.array(of_lang[known])), sources.take(pa.array(of_source[known])), pa.array(place[known]), pa.array(n[known])],
                     ["lang", "source", "place", "n"])
 
-    return df.mapInArrow(count, "lang string, source string, place long, n long")
+    return df.mapInArrow(lambda batches: _added_up(count(batches)), "lang string, source string, place long, n long")
 
 
 def _spelled(ranked: DataFrame, held: dict) -> DataFrame:

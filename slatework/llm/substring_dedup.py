@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents, written
+from .tables import documents
 from .words import Words, hash_runs, hash_spans, hash_words, mix, split_words, text_bytes, text_slices
 
 #: Words of a passage that counts as repeated.
@@ -31,6 +31,8 @@ WINDOW = 35
 ROUNDS = 2  # symbols of up to 4 words; copies may differ in the 3 words at each end
 _EDGE = 3
 _NAMED = 12  # words that a name covers at least; 15 at most
+#: Bits of the filter for names that occur again (8 MB). With very many such names it fills up and lets more texts pass.
+FILTER_BITS = 1 << 26
 #: Any window holds this many places where a name may start and still end within the part parsed alike.
 _STRETCH = WINDOW - 2 * _EDGE - (_NAMED + 3)
 
@@ -97,122 +99,130 @@ def _cover(at: np.ndarray, low: int, high: int, n: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def _single(df: DataFrame) -> DataFrame:
-    """Where (doc, positions) the hashes of ``df`` (hash, doc, position) stand that occur once. Counting combines
-    before the exchange, so a passage of very many copies is one row for each task."""
-    once = df.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("position").alias("position"))
-    return once.where("n = 1").groupBy("doc").agg(F.collect_list("position").alias("positions"))
-
-
-def _rows(batch: pa.RecordBatch, text: str, find) -> Iterator[pa.RecordBatch]:
-    """(hash, doc, position) of what ``find`` gives for each slice of texts: word indices and hashes."""
-    for first, texts in text_slices(batch.column(text)):
+def _hashes(batch: pa.RecordBatch, find) -> Iterator[pa.RecordBatch]:
+    """(hash, doc, position) of what ``find`` gives for each slice of texts (doc, text): word indices and hashes."""
+    for first, texts in text_slices(batch.column(1)):
         words = split_words(texts)
-        at, names = find(batch.slice(first, len(texts)), words)
+        at, names = find(words)
         whose = np.searchsorted(words.first, at, "right") - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names.view(np.int64)), batch.column("_doc").slice(first, len(texts)).take(pa.array(whose)), pa.array((at - words.first[whose]).astype(np.int32))],
+            [pa.array(names.view(np.int64)), batch.column(0).slice(first, len(texts)).take(pa.array(whose)), pa.array((at - words.first[whose]).astype(np.int32))],
             ["hash", "doc", "position"])
 
 
-_HASHES = "hash long, doc long, position int"
+class _RepeatedNames:
+    """A filter of fixed size for the names that occur more than once; a few others pass it."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def near(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Marks the words where a window of 35 begins that may be repeated."""
+        at, names = anchors(words, hashes)
+        bit = (mix(names) & np.uint64(64 * len(self.bits) - 1)).astype(np.int64)
+        at = at[(self.bits[bit >> 6] >> (bit & 63)) & 1 == 1]
+        near = _cover(at, _NAMED - WINDOW, 1, len(hashes))
+        return near & (np.repeat(words.first[1:], words.counts) - np.arange(len(hashes)) >= WINDOW)
+
+
+def _repeated_names(texts: DataFrame) -> _RepeatedNames:
+    """Counts the names of all texts where they stand; only names and counts leave a task, and bits reach the driver."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_slices(batch.column(1)):
+                words = split_words(part)
+                names, n = np.unique(mix(anchors(words, hash_words(words))[1]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    named = texts.mapInArrow(name, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    cell = F.shiftright(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("cell")
+    cells = named.where("n > 1").groupBy(cell).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return _RepeatedNames(bits)
 
 
-def remove_repeats(df: DataFrame, key: str, text: str, with_text: bool = True) -> DataFrame:
+def remove_repeats(df: DataFrame, key: str, text: str, with_text: bool = True, keep_first: bool = False) -> DataFrame:
     """``df`` without the words that lie in a repeated window of 35 words, its own text included.
 
     Adds n_words, n_removed and kept_sha256 (of the words left, joined by one
     space), replacing columns of these names. Windows are judged on the input:
-    every copy goes, the first too. White space after a removed word goes with
+    every copy goes, the first too. With ``keep_first`` the first one, by ``key`` and place, stays. White space after a removed word goes with
     it. Null text stays null and counts no words; rows with equal ``key`` must
     have equal texts, rows without one are told apart by their text. Without
     ``with_text`` the text column is left out. Empty tables stay empty.
+
+    The texts are read three times; only those with a window that may be repeated are exchanged.
     """
     df = df.drop("n_words", "n_removed", "kept_sha256", "_doc")
     columns = df.columns
     df = df.withColumn("_doc", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    texts = df.select("_doc", text)
+    repeated = df.sparkSession.sparkContext.broadcast(_repeated_names(texts))
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _rows(batch, text, lambda _, words: anchors(words, hash_words(words)))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def find(words: Words) -> tuple[np.ndarray, np.ndarray]:
+            hashes = hash_words(words)
+            at = np.flatnonzero(repeated.value.near(words, hashes))
+            return at, hash_runs(hashes, WINDOW)[at] if len(at) else np.zeros(0, np.uint64)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lists the windows around names that occur again, as pairs of first and end."""
         for batch in batches:
-            for first, texts in text_slices(batch.column(text)):
-                rows = batch.slice(first, len(texts))
-                words = split_words(texts)
-                at, _ = anchors(words, hash_words(words))
-                at = at[~_flags(rows.column("_positions"), words.first, len(words.starts))[at]]
-                near = _cover(at, _NAMED - WINDOW, 1, len(words.starts))
-                left = np.repeat(words.first[1:], words.counts) - np.arange(len(near))
-                near &= left >= WINDOW
-                edge = np.diff(np.concatenate([[0], near.astype(np.int8), [0]]))
-                lows, highs = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-                whose = np.searchsorted(words.first, lows, "right") - 1
-                spans = np.column_stack([lows, highs]) - words.first[whose][:, None]
-                bounds = np.concatenate([[0], np.cumsum(2 * np.bincount(whose, minlength=len(texts)))]).astype(np.int32)
-                spans = pa.ListArray.from_arrays(pa.array(bounds), pa.array(spans.reshape(-1).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], spans], [*rows.schema.names[:-1], "_windows"])
-
-    def windows(rows: pa.RecordBatch, words: Words) -> np.ndarray:
-        spans = rows.column("_windows")
-        sizes = pc.list_value_length(spans).to_numpy()
-        ends = spans.flatten().to_numpy().astype(np.int64) + np.repeat(words.first[:-1], sizes)
-        steps = np.zeros(len(words.starts) + 1, np.int64)
-        steps[ends[::2]] += 1
-        steps[ends[1::2]] -= 1
-        return np.cumsum(steps[:-1]) > 0
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def find(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-            at = np.flatnonzero(windows(rows, words))
-            return at, hash_runs(hash_words(words), WINDOW)[at]
+            yield from _hashes(batch, find)
 
+    def chosen(batches: Iterator[pa.RecordBatch], marked: bool) -> Iterator[pa.RecordBatch]:
+        """The texts with a marked window, or those without."""
         for batch in batches:
-            yield from _rows(batch, text, find)
+            for first, part in text_slices(batch.column(batch.schema.get_field_index(text))):
+                words = split_words(part)
+                near = np.concatenate([[0], np.cumsum(repeated.value.near(words, hash_words(words)))])
+                yield batch.slice(first, len(part)).filter(pa.array((near[words.first[1:]] > near[words.first[:-1]]) == marked))
 
     out = [c for c in columns if with_text or c != text]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column(text)):
-                rows = batch.slice(first, len(texts))
-                words = split_words(texts)
+            for first, part in text_slices(batch.column(batch.schema.get_field_index(text))):
+                rows = batch.slice(first, len(part))
+                words = split_words(part)
                 n = len(words.starts)
-                again = windows(rows, words) & ~_flags(rows.column("_positions"), words.first, n)
+                again = repeated.value.near(words, hash_words(words)) & ~_flags(rows.column("_positions"), words.first, n)
                 gone = _cover(np.flatnonzero(again), 0, WINDOW, n)
-                bounds = text_bytes(texts)[1]
-                removed = np.add.reduceat(np.append(gone, False).astype(np.int64), words.first[:-1]) * (words.counts > 0)
-                cleaned, digests = [], []
-                strings = texts.cast(pa.large_binary()).to_pylist()
-                for i, whole in enumerate(strings):
-                    if removed[i]:
-                        own = slice(words.first[i], words.first[i + 1])
-                        starts = np.append(words.starts[own] - bounds[i], len(whole))
-                        # Words at which kept and removed stretches take turns, a kept one first.
-                        turns = starts[np.flatnonzero(np.diff(np.concatenate([[True], gone[own], [True]])))]
-                        parts = [whole[: starts[0]], *(whole[a:b] for a, b in zip(turns[::2], turns[1::2], strict=True))]
-                        whole = b"".join(parts)
-                    cleaned.append(whole)
-                    digests.append(hashlib.sha256(b" ".join(whole.split())).hexdigest())
-                kept = pa.array(cleaned, pa.large_binary()).cast(pa.large_string())
-                kept = pc.if_else(rows.column(text).is_null(), None, kept).cast(rows.column(text).type)
-                columns_out = [kept if c == text else rows.column(c) for c in out]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns_out, pa.array(words.counts), pa.array(np.asarray(removed, np.int64)), pa.array(digests)],
-                    [*out, "n_words", "n_removed", "kept_sha256"])
-
-    single = _single(df.select("_doc", text).mapInArrow(name, _HASHES)).toDF("_at", "_positions")
-    joined = df.join(single, F.col("_doc") == F.col("_at"), "left").select(*df.columns, "_positions")
-    screened = written(joined.mapInArrow(screen, f"{types}, _windows array<int>"), "screened")
-    marked = screened.where(F.size("_windows") > 0)
-    single = _single(marked.select("_doc", text, "_windows").mapInArrow(compare, _HASHES)).toDF("_at", "_positions")
-    marked = marked.join(single, F.col("_doc") == F.col("_at"), "left").select(*screened.columns, "_positions")
-    quiet = screened.where(F.size("_windows") == 0).withColumn("_positions", F.lit(None).cast("array<int>"))
-    types = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in out)
-    return marked.unionByName(quiet).mapInArrow(cut, f"{types}, n_words long, n_removed long, kept_sha256 string")
+                yield _without(rows, part, words, gone)
+
+    def _without(rows: pa.RecordBatch, part: pa.Array, words: Words, gone: np.ndarray) -> pa.RecordBatch:
+        bounds = text_bytes(part)[1]
+        removed = np.add.reduceat(np.append(gone, False).astype(np.int64), words.first[:-1]) * (words.counts > 0)
+        cleaned, digests = [], []
+        for i, whole in enumerate(part.cast(pa.large_binary()).to_pylist()):
+            if removed[i]:
+                own = slice(words.first[i], words.first[i + 1])
+                starts = np.append(words.starts[own] - bounds[i], len(whole))
+                # Words at which kept and removed stretches take turns, a kept one first.
+                turns = starts[np.flatnonzero(np.diff(np.concatenate([[True], gone[own], [True]])))]
+                whole = b"".join([whole[: starts[0]], *(whole[a:b] for a, b in zip(turns[::2], turns[1::2], strict=True))])
+            cleaned.append(whole)
+            digests.append(hashlib.sha256(b" ".join(whole.split())).hexdigest())
+        kept = pa.array(cleaned, pa.large_binary()).cast(pa.large_string())
+        kept = pc.if_else(rows.column(text).is_null(), None, kept).cast(rows.column(text).type)
+        return pa.RecordBatch.from_arrays(
+            [*(kept if c == text else rows.column(c) for c in out), pa.array(words.counts), pa.array(np.asarray(removed, np.int64)), pa.array(digests)],
+            [*out, "n_words", "n_removed", "kept_sha256"])
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chosen(batches, False):
+            for first, part in text_slices(rows.column(rows.schema.get_field_index(text))):
+                words = split_words(part)
+                yield _without(rows.slice(first, len(part)), part, words, np.zeros(len(words.starts), bool))
+
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    windows = texts.mapInArrow(compare, "hash long, doc long, position int").groupBy("hash")
+    # Counting combines before the exchange, so a passage of very many copies is one row for each task.
+    staying = windows.agg(F.count("*").alias("n"), F.min(F.struct("doc", "position")).alias("first"))
+    staying = (staying if keep_first else staying.where("n = 1")).select("first.*").groupBy(F.col("doc").alias("_at")).agg(F.collect_list("position").alias("_positions"))
+    marked = df.mapInArrow(lambda batches: chosen(batches, True), types).join(staying, F.col("_doc") == F.col("_at"), "left").select(*df.columns, "_positions")
+    types = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in out), "n_words long, n_removed long, kept_sha256 string"])
+    return marked.mapInArrow(cut, types).union(df.mapInArrow(pass_on, types))
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

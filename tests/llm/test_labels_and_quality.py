@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from made_up import SCHEMA, WORD, corpus
@@ -51,11 +53,55 @@ def test_votes_reveal_reliable_rules(spark):
         good = i % 5 > 0
         rows.append((good, *[1 if good else -1 if rng.random() < p else 1 for p in (0.9, 0.9, 0.5)]))
     votes = spark.createDataFrame(rows, "truth boolean, a int, b int, c int")
-    found = quality_rules.estimate_reliability(votes, ["a", "b", "c"])
+    start = quality_rules.Reliability(0.9, [0.98] * 3, [0.5] * 3)
+    found = quality_rules.estimate_reliability(votes, ["a", "b", "c"], start)
     assert 0.75 < found.good < 0.85 and found.right_on_bad[0] > 0.8 and found.right_on_bad[2] < 0.6
     kept = votes.withColumn("kept", found.posterior(["a", "b", "c"]) >= 0.5)
     assert kept.where("truth and not kept").count() == 0 and kept.where("kept and not truth").count() < 40
-    assert quality_rules.estimate_reliability(votes.limit(0), ["a", "b", "c"]).good == 0.9
+    assert quality_rules.estimate_reliability(votes.limit(0), ["a", "b", "c"], start).good == 0.9
+
+
+def test_one_bad_vote_does_not_decide(spark):
+    # Made-up votes: junk fails two overlapping rules, and one good text in fifty fails a third rule alone.
+    rows = [(-1, -1, 1)] * 80 + [(-1, -1, -1)] * 20 + [(1, 1, -1)] * 18 + [(1, 1, 1)] * 882
+    votes = spark.createDataFrame(rows, "a int, b int, c int")
+    found = quality_rules.estimate_reliability(votes, ["a", "b", "c"], quality_rules.Reliability(0.9, [0.98] * 3, [0.5] * 3))
+    kept = votes.where(found.posterior(["a", "b", "c"]) >= 0.5)
+    assert kept.count() == 900 and kept.where("a < 0").count() == 0
+
+
+def test_repeated_lines_alone_are_no_junk(spark):
+    # Made-up texts: junk ends its words in symbols, and some good texts repeat a short line.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghijklm", k=rng.randint(3, 8)))
+    good = [" ".join(word() for _ in range(60)) for _ in range(300)]
+    lines = ["\n".join([*(" ".join(word() for _ in range(6)) for _ in range(6)), *["see the list"] * 4]) for _ in range(5)]
+    junk = [" ".join(word() + rng.choice(["###", "$$$", "&&&"]) for _ in range(60)) for _ in range(30)]
+    df = spark.createDataFrame([(t, kind) for kind, texts in (("good", good), ("lines", lines), ("junk", junk)) for t in texts], "text string, kind string")
+    judged = quality_rules.judge_quality(df, "text").groupBy("kind").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    assert {r["kind"]: r["kept"] for r in judged.collect()} == {"good": 1, "lines": 1, "junk": 0}
+
+
+def test_many_languages(spark):
+    # Made-up languages, each of words of its own.
+    rng = random.Random(4)
+    own = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for i in range(200)}
+    text = lambda lang, n: " ".join(rng.choices(own[lang], k=n))
+    model = language.learn_languages(spark.createDataFrame([(text(lang, 60), lang) for lang in own], "text string, lang string"), "text", "lang")
+    rows = [(text(lang, 20), lang) for lang in own] + [(text("l150", 100_000), "l150")]
+    found = language.label_languages(spark.createDataFrame(rows, "text string, truth string"), "text", model)
+    assert found.where("lang_pred <> truth").count() <= 2 and found.where("truth = 'l150' and lang_pred <> truth").count() == 0
+
+
+def test_spans_are_the_best_ones():
+    # Every labelling of short made-up texts is tried.
+    rng = np.random.default_rng(5)
+    first = np.array([0, 4, 4, 9])
+    scores = rng.normal(size=(9, 3)).astype(np.float32) * 3
+    found = language.viterbi(scores, first, 2.0)
+    for low, high in zip(first, first[1:]):
+        worth = lambda labels: sum(scores[low + i, k] for i, k in enumerate(labels)) - 2.0 * sum(a != b for a, b in zip(labels, labels[1:]))
+        assert worth(found[low:high].tolist()) >= max(map(worth, product(range(3), repeat=int(high - low)))) - 1e-4
 
 
 def test_clean_texts_stay(spark):

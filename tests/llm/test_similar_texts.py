@@ -85,6 +85,13 @@ def test_every_word_in_a_repeated_window_goes(spark):
         assert WORD.findall(row["text"] or "") == WORD.findall(kept)
 
 
+def test_one_copy_of_a_passage_can_stay(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, " ".join(f"t{i}x{j}" for j in range(30)) + " " + passage, None, None, None) for i in (7, 3, 9)]
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", keep_first=True).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {3: 0, 7: 60, 9: 60}
+
+
 def likenesses(spark, pairs: list[tuple[str, str]]) -> list:
     rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "id int, a string, b string")
     x, y = (fingerprints.weighted_samples(rows, ["id"], side, out) for side, out in (("a", "x"), ("b", "y")))
