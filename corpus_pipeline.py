@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages that occur more than once; documents that consist of nothing else go."""
-    cut = remove_repeats(docs, "doc_id", "text").where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    """Cuts passages that occurred before, in order of doc_id, so one copy of each stays; documents of nothing else go."""
+    cut = remove_repeats(docs, "doc_id", "text", keep_first=True).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
