@@ -1,16 +1,18 @@
 """Run one job over a folder of tables and write its result.
 
     spark-submit --py-files slatework.zip scripts/run_job.py price_board /data/tables --out /data/out/board
-    python -m slatework preslate /data/tables --out /data/out/picks --master local[8]
+    python -m slatework preslate /data/tables --store /data/store --season 2025 --week 3 --out /data/out/week3 --master local[8]
 
 The result is written as Parquet (``--format csv`` for CSV). Jobs that
-write tables of their own put them under a fresh folder in the session's
+write tables of their own put them under ``--store``, where they meet those of
+earlier runs, or else under a fresh folder in the session's
 ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from .plans import jobs, outcomes, reports
 from .session import build_session
@@ -41,9 +43,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
+    parser.add_argument("--store", dest="store_root", help="folder of the picks, runs and exports that the job adds to")
+    parser.add_argument("--season", type=int, help="season of the slate")
+    parser.add_argument("--week", type=int, help="week of the slate")
     args = parser.parse_args(argv)
+    options = {name: value for name in ("store_root", "season", "week") if (value := getattr(args, name)) is not None}
+    known = inspect.signature(JOBS[args.job]).parameters
+    if unknown := options.keys() - known.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if args.job == "preslate":
+        # The defaults stamp a sample run; each run from the shell is one of its own.
+        options |= {"run_id": None, "ts_created": None}
     spark = build_session(args.master, app_name=f"slatework-{args.job}")
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **options)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)

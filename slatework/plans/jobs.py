@@ -40,13 +40,13 @@ def _store(spark: SparkSession, store_root: str | None, job: str) -> PickStore:
 
 def preslate(spark: SparkSession, tables_dir: str, store_root: str | None = None,
              season: int = PRESLATE_SEASON, week: int | None = PRESLATE_WEEK,
-             run_id: str = PRESLATE_RUN_ID, ts_created: str = PRESLATE_TS_CREATED,
+             run_id: str | None = PRESLATE_RUN_ID, ts_created: str | None = PRESLATE_TS_CREATED,
              config: ModelConfig = ModelConfig()) -> DataFrame:
-    """Weekly pick run for one slate; returns the run's picks as stored."""
+    """Weekly pick run for one slate; returns the run's picks as stored. Without ``run_id`` the run gets a new one, without ``ts_created`` the current time."""
     store = _store(spark, store_root, "preslate")
     report, _ = run_preslate(spark, T.schedule(spark, tables_dir), store, season, week, run_id, ts_created, config)
     print(report.message())
-    return store.read_picks().where(F.col("run_id") == run_id)
+    return store.read_picks(report.run_ids)
 
 
 def preslate_batch(spark: SparkSession, tables_dir: str, store_root: str | None = None,
@@ -63,7 +63,7 @@ def preslate_batch(spark: SparkSession, tables_dir: str, store_root: str | None
 def preslate_backfill_resume(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                              backfill_id: str = "backfill", slates_per_job: int | None = None,
                              config: ModelConfig = ModelConfig()) -> DataFrame:
-    """Backfill every requested slate without a run; returns all picks written.
+    """Backfill every requested slate without a run; returns all picks in the store.
 
     Calling it again with the same store and ``backfill_id`` resumes: done
     slates are skipped and no pick is written twice.
@@ -91,7 +91,7 @@ def files_to_picks(spark: SparkSession, tables_dir: str, store_root: str | None
                         profile=profile, settings_json=json.dumps(asdict(config)))
     print(report.message())
     setting = lambda name: F.get_json_object("settings_json", f"$.{name}").cast("double").alias(name)
-    return store.read_picks().join(store.read_runs().select("run_id", "profile", *map(setting, asdict(config))), "run_id")
+    return store.read_picks(report.run_ids).join(store.read_runs().select("run_id", "profile", *map(setting, asdict(config))), "run_id")
 
 
 def model_picks(spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_id: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def model_picks(spark: SparkSession, tables_dir: str, store_root: str | None = N
     scored = offers.join(slates, "game_id").select(*offers.columns, "slate.season", "slate.week")
     report = run_slates(store, scored, batch_id or uuid.uuid4().hex)
     print(report.message())
-    return store.read_picks()
+    return store.read_picks(report.run_ids)
 
 
 def picks_append(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

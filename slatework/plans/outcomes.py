@@ -19,6 +19,18 @@ def book_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.book_hold(T.side_quotes(spark, tables_dir))
 
 
+def quote_when_picked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line and price that each stored pick's own book offered when it was made."""
+    picks = T.pick_log(spark, tables_dir).select(
+        "run_id", "game_id", "season", "week", "market", "side", "line", "price_american", "book", "ts_created")
+    return sides.quote_when_picked(picks, T.side_quotes(spark, tables_dir), T.schedule(spark, tables_dir))
+
+
+def arbitrage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When two books' opposite prices guaranteed a profit, how much, and for how long."""
+    return sides.arbitrage_intervals(T.side_quotes(spark, tables_dir), T.schedule(spark, tables_dir))
+
+
 def settle_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored pick settled against the final score."""
     return results.settle_picks(T.pick_log(spark, tables_dir), T.game_results(spark, tables_dir)).select(

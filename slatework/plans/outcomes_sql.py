@@ -106,3 +106,42 @@ SELECT game_id, s[1] AS season, s[2] AS week, market, side, CASE WHEN side = 'aw
        q AS model_prob, ev AS ev_percent, greatest(ev / 100 / b * 0.25, 0) AS kelly_fraction, book
 FROM own JOIN slates USING (game_id)
 QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY round(ev, 6) DESC, price_id) = 1"""
+
+_KICKOFF = """coalesce(
+  try_strptime(kickoff_utc_iso, '%Y-%m-%dT%H:%M:%SZ'), try_strptime(kickoff_utc_iso, '%Y-%m-%d %H:%M:%S'),
+  try_strptime(kickoff_utc_iso, '%Y-%m-%dT%H:%M:%S+00:00'))"""
+
+OFFERS_WHEN_PICKED = """
+WITH picks AS (SELECT row_number() OVER () AS n, * FROM pick_log),
+teams AS (SELECT game_id, list(lower(trim(home))) AS h, list(lower(trim(away))) AS v FROM schedule GROUP BY game_id),
+asked AS (
+  SELECT p.*, CASE WHEN lower(trim(side)) = 'home' OR list_contains(h, lower(trim(side))) THEN 'home'
+                   WHEN lower(trim(side)) = 'away' OR list_contains(v, lower(trim(side))) THEN 'away' ELSE lower(trim(side)) END AS s
+  FROM picks p LEFT JOIN teams USING (game_id)),
+offers AS (
+  SELECT a.n, q.price_id, q.line AS l, q.price_american AS a, q.quoted_at
+  FROM asked a JOIN side_quotes q ON q.game_id = a.game_id AND q.market = a.market AND lower(trim(q.side)) = a.s
+   AND lower(trim(q.book)) = lower(trim(a.book)) AND q.quoted_at <= a.ts_created
+  QUALIFY row_number() OVER (PARTITION BY a.n ORDER BY q.quoted_at DESC, q.price_id DESC) = 1)
+SELECT run_id, game_id, season, week, market, side, line, price_american, book, ts_created, price_id AS offered_id,
+       CASE WHEN s = 'away' AND market = 'ATS' THEN 0.0 - l ELSE l END AS offered_line, a AS offered_price, quoted_at AS offered_at
+FROM asked LEFT JOIN offers USING (n)"""
+
+SURE_PROFITS_BETWEEN_BOOKS = f"""
+WITH kickoffs AS (SELECT game_id, max({_KICKOFF}) AS kickoff FROM schedule GROUP BY game_id),
+posted AS (
+  SELECT game_id, market, line, lower(trim(side)) AS side, lower(trim(book)) AS book, quoted_at, price_id, price_american AS a
+  FROM side_quotes
+  QUALIFY row_number() OVER (PARTITION BY game_id, market, line, lower(trim(side)), lower(trim(book)), quoted_at ORDER BY price_id DESC) = 1),
+held AS (
+  SELECT posted.*, least(lead(quoted_at) OVER (PARTITION BY game_id, market, line, side, book ORDER BY quoted_at), kickoff) AS until,
+         CASE WHEN side IN ('home', 'over') THEN 1 WHEN side IN ('away', 'under') THEN 2 END AS no
+  FROM posted LEFT JOIN kickoffs USING (game_id)),
+offers AS (SELECT *, {implied_sql("a")} AS i FROM held WHERE (a <= -100 OR a >= 100) AND (until IS NULL OR quoted_at < until))
+SELECT x.game_id, x.market, x.line, x.price_id AS price_id_1, y.price_id AS price_id_2, x.book AS book_1, y.book AS book_2,
+       x.a AS price_1, y.a AS price_2, greatest(x.quoted_at, y.quoted_at) AS starts_at, least(x.until, y.until) AS ends_at,
+       1 / (x.i + y.i) - 1 AS profit
+FROM offers x JOIN offers y
+  ON x.game_id = y.game_id AND x.market = y.market AND x.line IS NOT DISTINCT FROM y.line AND x.no = 1 AND y.no = 2 AND x.book <> y.book
+ AND (x.until IS NULL OR y.quoted_at < x.until) AND (y.until IS NULL OR x.quoted_at < y.until)
+WHERE x.i + y.i < 0.99999999"""

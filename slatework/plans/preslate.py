@@ -38,15 +38,17 @@ RUN_KEY_SCHEMA = StructType([S.RUN["run_id"], S.RUN["season"], S.RUN["week"]])
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a pick run wrote: the number of picks appended and the runs recorded."""
+    """What a job wrote: the number of picks, and the ids of its runs."""
 
     rows: int
-    runs: int
-    run_id: str | None = None
+    run_ids: tuple[str, ...]
+
+    @property
+    def runs(self) -> int:
+        return len(self.run_ids)
 
     def message(self) -> str:
-        rid = self.run_id if self.run_id else f"{self.runs} runs"
-        return f"{rid}: {self.rows} picks stored"
+        return f"{self.run_ids[0] if self.runs == 1 else f'{self.runs} runs'}: {self.rows} picks stored"
 
 
 def utc_now() -> datetime:
@@ -80,20 +82,21 @@ def runs_rows(runs: DataFrame, started_at: datetime, profile: str = DEFAULT_PROF
 
 
 def store_run(store: PickStore, picks: DataFrame, runs: DataFrame, started_at: datetime | None = None,
-              profile: str = DEFAULT_PROFILE, settings_json: str = DEFAULT_SETTINGS_JSON) -> int:
+              profile: str = DEFAULT_PROFILE, settings_json: str = DEFAULT_SETTINGS_JSON) -> RunReport:
     """Gate the picks, then store them, export them, and upsert the runs rows last.
 
     Raises ``InvalidBatch`` before any write when a pick breaks the schema.
     Picks and export of a run replace what an earlier attempt stored, so a
-    run stopped at any point can be done again. Returns the number of picks.
+    run stopped at any point can be done again. ``picks`` is computed twice,
+    for the gate and for the write; the export reads what was written.
     """
     gate_picks(picks)
+    # One id per run of this job: bounded by the slates of the calendar or by the scheduler's requests.
+    run_ids = tuple(sorted(r["run_id"] for r in runs.select("run_id").distinct().collect()))
     rows = store.replace_run_picks(picks)
-    # One row per run of this job: bounded by the job's slate requests.
-    keys = F.broadcast(runs.select("run_id", "season").distinct())
-    store.export_csv(store.read_picks().join(keys, ["run_id", "season"], "left_semi"))
+    store.export_csv(store.read_picks(run_ids))
     store.upsert_runs(runs_rows(runs, started_at or utc_now(), profile, settings_json))
-    return rows
+    return RunReport(rows, run_ids)
 
 
 def preslate_picks(
@@ -141,8 +144,7 @@ def run_preslate(
     week = int(week or 1)
     picks = preslate_picks(games, season, week, run_id, ts_created, config, on_missing)
     runs = literal_frame(spark, [(run_id, int(season), week)], RUN_KEY_SCHEMA)
-    rows = store_run(store, picks, runs, profile=profile, settings_json=settings_json)
-    return RunReport(rows=rows, runs=1, run_id=run_id), picks
+    return store_run(store, picks, runs, profile=profile, settings_json=settings_json), picks
 
 
 def batch_picks(
@@ -185,9 +187,9 @@ def run_preslate_batch(
     runs = normalize_requests(requests).select(
         derived_run_id(F.lit(batch_id), F.col("request_id")).alias("run_id"), "season", "week", "request_id"
     )
-    rows = store_run(store, picks.select(*S.PICK_COLUMNS), runs.drop("request_id"))
+    report = store_run(store, picks.select(*S.PICK_COLUMNS), runs.drop("request_id"))
     asked = F.broadcast(runs.select("run_id", F.col("request_id").cast("long").alias("request_id")))
-    return RunReport(rows=rows, runs=requests.count()), store.read_picks().join(asked, "run_id").select(*picks.columns)
+    return report, store.read_picks(report.run_ids).join(asked, "run_id").select(*picks.columns)
 
 
 def run_slates(
@@ -200,14 +202,15 @@ def run_slates(
 ) -> RunReport:
     """Store scored picks as one run for each (season, week); optional columns that they lack take their defaults.
 
-    Run ids derive from ``batch_id`` and the slate, so doing a batch again replaces it.
+    Run ids derive from ``batch_id`` and the slate, so doing a batch again replaces it. The picks are
+    scored once and kept in the checkpoint folder, as scoring may read a whole price feed.
     """
     ts_created = ts_created or utc_now()
+    ensure_checkpoint_dir(store.spark)
     run_id = derived_run_id(F.lit(batch_id), F.col("season"), F.col("week"))
-    picks = project_picks(stamp_run(with_pick_defaults(scored), run_id, ts_created))
+    picks = project_picks(stamp_run(with_pick_defaults(scored), run_id, ts_created)).checkpoint(eager=True)
     runs = picks.select("run_id", "season", "week").distinct()
-    rows = store_run(store, picks, runs, profile=profile, settings_json=settings_json)
-    return RunReport(rows=rows, runs=runs.count())
+    return store_run(store, picks, runs, profile=profile, settings_json=settings_json)
 
 
 def pending_slates(requests: DataFrame, manifests: DataFrame, store: PickStore) -> DataFrame:
@@ -242,16 +245,16 @@ def run_backfill(
     """
     ts_created = ts_created or utc_now()
     ensure_checkpoint_dir(spark)
-    rows = runs = 0
-    while size := (chunk := next_pending_slates(requests, manifests, store, backfill_id, slates_per_job)).count():
+    rows, run_ids = 0, ()
+    while not (chunk := next_pending_slates(requests, manifests, store, backfill_id, slates_per_job)).isEmpty():
         picks = project_picks(
             baseline_predict(games_for_slates(games, chunk), config, carry=("run_id",)).withColumn(
                 "ts_created", timestamp_literal(ts_created)
             )
         )
-        rows += store_run(store, picks, chunk)
-        runs += size
-    return RunReport(rows=rows, runs=runs)
+        report = store_run(store, picks, chunk)
+        rows, run_ids = rows + report.rows, run_ids + report.run_ids
+    return RunReport(rows, run_ids)
 
 
 def next_pending_slates(

@@ -16,6 +16,7 @@ partition columns keep their types.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,12 @@ class PickStore:
         self.exports_path = f"{self.root}/exports"
 
     # picks ---------------------------------------------------------------
-    def read_picks(self) -> DataFrame:
-        """The stored picks in table column order."""
-        return read_or_empty(self.spark, self.picks_path, PICK_FILES).select(*S.PICK_COLUMNS)
+    def read_picks(self, run_ids: Iterable[str] | None = None) -> DataFrame:
+        """The stored picks in table column order; with ``run_ids`` those of whole runs, read from these runs' folders alone."""
+        picks = read_or_empty(self.spark, self.picks_path, PICK_FILES)
+        if run_ids is not None:
+            picks = picks.where(F.col("batch").isin([f"run-{run_id}" for run_id in run_ids]))
+        return picks.select(*S.PICK_COLUMNS)
 
     def create_picks(self) -> None:
         create_if_absent(self.spark, self.picks_path, PICK_FILES, ["season", "batch"])

@@ -5,12 +5,6 @@ Each micro-batch writes the rows of the keys it changed into its own folder,
 batch after a restart (same id, same rows) therefore rewrites the same
 folder: the table is exactly-once without a transactional sink. A key's
 current rows are those of the latest batch that wrote it.
-
-``compact`` folds the log into one snapshot, written under
-``<path>/_snapshot/through=<n>/`` (a folder the batch listing skips). Reads
-then take the latest snapshot plus the batches after it; older batch
-folders stay on disk but are pruned by their ``batch_id`` and never read,
-so reads stay cheap as batches accumulate.
 """
 
 from __future__ import annotations
@@ -45,33 +39,13 @@ class ChangelogTable:
     def log(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self._log_schema())
 
-    def _snapshots(self) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField("through", LongType(), True)])
-        return read_or_empty(self.spark, f"{self.path}/_snapshot", schema)
-
-    def snapshot_through(self) -> int | None:
-        """The last batch folded into the latest snapshot, or None before any compaction."""
-        row = self._snapshots().agg(F.max("through").alias("t")).first()
-        return None if row is None or row["t"] is None else int(row["t"])
-
-    def changes(self) -> DataFrame:
-        """The latest snapshot (as its last batch) and every batch after it."""
-        through = self.snapshot_through()
-        if through is None:
-            return self.log()
-        snapshot = self._snapshots().where(F.col("through") == through).select(
-            *self.schema.fieldNames(), F.col("through").alias("batch_id")
-        )
-        later = self.log().where(F.col("batch_id") > through)
-        return snapshot.unionByName(later)
-
     def current(self) -> DataFrame:
         """Each key's rows from the latest batch that wrote the key.
 
         The latest batch per key is an aggregation (partial before the
         shuffle); the rows are then matched to it with a NULL-safe key join.
         """
-        log = self.changes()
+        log = self.log()
         newest = log.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id")).alias("n")
         cond = reduce(
             lambda a, b: a & b,
@@ -79,18 +53,3 @@ class ChangelogTable:
             + [F.col("l.batch_id") == F.col("n.batch_id")],
         )
         return log.alias("l").join(newest, cond, "left_semi").select(*self.schema.fieldNames())
-
-    def compact(self) -> int | None:
-        """Write the current rows as a snapshot through the latest batch; returns that batch id.
-
-        The snapshot is checkpointed before it is written, so the write
-        never reads the folders it supersedes. Batches written later (a
-        stream's next ids are higher) are read on top of it; a replayed
-        batch at or below it rewrites rows the snapshot already holds.
-        """
-        latest = self.log().agg(F.max("batch_id").alias("b")).first()["b"]
-        if latest is None or latest == self.snapshot_through():
-            return self.snapshot_through()
-        current = self.current().checkpoint(eager=True)
-        current.write.mode("overwrite").parquet(f"{self.path}/_snapshot/through={int(latest)}")
-        return int(latest)

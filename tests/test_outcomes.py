@@ -16,6 +16,8 @@ EXACT = [
     (outcomes.book_hold, outcomes_sql.HOLD_PER_BOOK_AND_MARKET),
     (outcomes.settle_picks, outcomes_sql.SETTLED_PICKS),
     (outcomes.season_profit_curve, outcomes_sql.WEEKLY_RECORD_PER_SEASON),
+    (outcomes.quote_when_picked, outcomes_sql.OFFERS_WHEN_PICKED),
+    (outcomes.arbitrage_intervals, outcomes_sql.SURE_PROFITS_BETWEEN_BOOKS),
 ]
 
 

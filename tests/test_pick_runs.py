@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from slatework import __main__ as shell
 from slatework.operators.validation import InvalidBatch
 from slatework.plans.preslate import run_backfill, run_preslate, run_preslate_batch
 from slatework.sources.store import PickStore
@@ -100,3 +101,28 @@ def test_rerunning_a_run_stores_its_picks_once(spark, tmp_path, tables_root):
     assert first.rows >= 1 and second.rows == first.rows
     assert store.read_picks().count() == first.rows == store.read_exports().count()
     assert store.read_runs().count() == 1
+
+
+def test_weekly_runs_from_the_shell_meet_in_one_store(spark, tmp_path, tables_root, monkeypatch):
+    monkeypatch.setattr(shell, "build_session", lambda *_, **__: spark)
+    store = PickStore(spark, str(tmp_path / "store"))
+    for week in ("3", "4"):
+        shell.main(["preslate", f"{tables_root}/sf0.001", "--out", str(tmp_path / week), "--store", store.root, "--season", "2025", "--week", week])
+    runs = {r.week: r.run_id for r in store.read_runs().collect()}
+    assert runs.keys() == {3, 4} and len(set(runs.values())) == 2
+    picks = store.read_picks().select("week", "run_id").distinct().collect()
+    assert {r.week: r.run_id for r in picks} == runs
+    assert spark.read.parquet(str(tmp_path / "4")).select("week").distinct().collect() == [(4,)]
+    with pytest.raises(SystemExit):
+        shell.main(["price_board", "tables", "--out", "out", "--week", "3"])
+
+
+def test_only_the_folders_of_the_asked_runs_are_read(spark, tmp_path, tables_root):
+    store = PickStore(spark, str(tmp_path))
+    games = schedule(spark, f"{tables_root}/sf0.001")
+    for run_id in ("a", "b"):
+        run_preslate(spark, games, store, 2025, 3, run_id, "2025-09-21 12:00:00")
+    picks = store.read_picks(["b"])
+    assert {r.run_id for r in picks.collect()} == {"b"}
+    filters = picks._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "batch" in filters and "run-b" in filters

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from compare import spark_rows
@@ -85,26 +86,12 @@ def test_a_folder_of_part_files_and_a_late_file_count_whole(spark, tmp_path, tab
     assert spark_rows(latest)[1] == spark_rows(quotes.latest_quotes(quotes_in))[1]
 
 
-def test_compaction_keeps_the_current_rows(spark, tmp_path):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
+def test_a_table_keeps_the_rows_of_the_latest_batch(spark, tmp_path):
     from slatework.streaming.changelog import ChangelogTable
 
     schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
     table = ChangelogTable(spark, str(tmp_path / "t"), ["k"], schema)
     table.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
-    table.write_batch(spark.createDataFrame([("a", 2), ("a", 3)], schema), 1)
-    before = sorted(table.current().collect(), key=str)
-    assert sorted((r.k, r.v) for r in before if r.k) == [("a", 2), ("a", 3), ("b", 1)]
-    assert table.compact() == 1
-    assert sorted(table.current().collect(), key=str) == before
-    assert table.compact() == 1
-    # The stream's next batch id follows the last one written.
-    table.write_batch(spark.createDataFrame([("b", 9)], schema), 2)
-    after = sorted((r.k, r.v) for r in table.current().collect() if r.k)
-    assert after == [("a", 2), ("a", 3), ("b", 9)]
-    assert [r.v for r in table.current().collect() if r.k is None] == [1]
-    plan = table.changes()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "batch_id" in plan and "> 1)" in plan
-    assert table.compact() == 2
-    assert sorted((r.k, r.v) for r in table.current().collect() if r.k) == after
+    for _ in range(2):  # a batch that is written again replaces itself
+        table.write_batch(spark.createDataFrame([("a", 2), ("a", 3)], schema), 1)
+    assert sorted(((r.k, r.v) for r in table.current().collect()), key=str) == [("a", 2), ("a", 3), ("b", 1), (None, 1)]
