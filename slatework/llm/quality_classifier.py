@@ -22,8 +22,7 @@ from .words import hash_words, split_words, text_slices
 
 #: Labelled documents that the word model is fitted on at most, about; taken by a hash of their ids.
 TRAINING_DOCUMENTS = 30_000
-#: Word features that the model keeps: those that tell good from bad best.
-FEATURES = 4_096
+#: Places in the table of weights; features are hashed into it.
 _BUCKETS = 1 << 20
 
 # Letters (ASCII or any other script) make words; all else stands between them.
@@ -57,7 +56,7 @@ class WordModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         whose, bucket = text_features(texts)
-        return np.bincount(whose, self.weights[bucket], minlength=len(texts))
+        return np.bincount(whose, self.weights[bucket], minlength=len(texts)).astype(np.float64)
 
 
 def learn_words(df: DataFrame, text: str, good: str) -> WordModel:
@@ -84,9 +83,9 @@ def learn_words(df: DataFrame, text: str, good: str) -> WordModel:
         return WordModel(0.0, weights)
     odds = F.log((F.col("good") + 0.5) / (n["good"] + 1)) - F.log((F.col("bad") + 0.5) / (n["bad"] + 1))
     telling = counts.where((F.col("bucket") >= 0) & (F.col("good") + F.col("bad") >= 5)).withColumn("weight", odds)
-    telling = telling.where(F.abs("weight") > 1.5).orderBy(F.desc(F.abs("weight") * (F.col("good") + F.col("bad"))), "bucket")
-    for row in telling.limit(FEATURES).collect():
-        weights[row["bucket"]] = row["weight"]
+    # Every telling feature counts; there are at most as many as the table has places.
+    telling = telling.where(F.abs("weight") > 1.5).select("bucket", "weight").toArrow()
+    weights[telling["bucket"].to_numpy()] = telling["weight"].to_numpy()
     return WordModel(float(np.log(n["good"] / n["bad"])), weights)
 
 

@@ -118,3 +118,20 @@ def test_sites_lend_their_quality(spark):
     plain = {r["host"]: r["quality"] for r in found.where("evidence = 0").collect()}
     assert plain["good"] > plain[None] > plain["bad"]
     assert found.where(F.col("quality").between(0, 1)).count() == len(rows)
+
+
+def test_classes_of_texts_left_out_of_learning(spark):
+    # Made-up texts: bad ones hold some words that good ones lack. Half of them are learned from.
+    rng = random.Random(12)
+    plain, bad = ([f"{kind}{''.join(rng.choices('abcdefgh', k=5))}" for _ in range(60)] for kind in "pb")
+    text = lambda good: " ".join(rng.choices(plain, k=40) + ([] if good else rng.choices(bad, k=4)))
+    rows = [(text(i % 4 > 0), i % 4 > 0, i % 8 < 4, None if i % 9 == 0 else f"h{i % 3}", None, "old") for i in range(800)]
+    df = spark.createDataFrame(rows, "text string, good boolean, known boolean, host string, path string, evidence string")
+    model = quality_classifier.learn_words(df.where("known"), "text", "good")
+    judged = quality_classifier.classify(df.where("not known"), "text", model, "host", "path")
+    assert judged.count() == 400 and judged.where("kept = good").count() > 390
+    odd = spark.createDataFrame([(None, None, None), ("", "h", None)], "text string, host string, path string")
+    assert quality_classifier.classify(odd, "text", model, "host", "path").where("quality between 0 and 1").count() == 2
+    assert quality_classifier.classify(df.limit(0), "text", model, "host", "path").count() == 0
+    untaught = quality_classifier.learn_words(df.limit(0), "text", "good")
+    assert not untaught.weights.any()
