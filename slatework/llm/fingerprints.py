@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Symbols of a fingerprint.
 SYMBOLS = 64
+#: The smallest sample of a text, times its number of words, is below this.
+SURELY_BELOW = 30.0
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -23,21 +25,18 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0xFFFF)) + 0.5) / 65536.0
 
 
-def _sample(word: Column, log_weight: Column, place: int) -> Column:
-    """Log of the word's sample (40 bits) and symbol (16 bits) in one number, so that numbers sort as samples do; null for no word.
+def _sample(word: Column, log_weight: Column, bar: Column, place: int) -> Column:
+    """Log of the word's sample; null for no word, and for a sample that is surely above ``bar`` / weight.
 
     With r and c drawn from Gamma(2, 1) and b uniform, the weight is rounded to
     y = exp(r (t - b)), t = floor(ln(weight) / r + b), and the sample is c / (y exp(r)).
+    As y is at most the weight and c = -ln(v) at least 1 - v, the sample is at least
+    (1 - v) exp(-r) / weight. That takes no logarithm, and rules most words out.
     """
     bits = F.xxhash64(word, F.lit(place)).bitwiseXOR(word)
-    more = F.xxhash64(bits)
-    r = -F.log(_uniform(bits, 0) * _uniform(bits, 16))
-    c = -F.log(_uniform(bits, 32) * _uniform(bits, 48))
-    b = _uniform(more, 0)
-    t = F.floor(log_weight / r + b)
-    order = ((F.log(c) - r * (t - b) - r + 250.0) * float(1 << 31)).cast("long")
-    symbol = (F.shiftrightunsigned(more, 16) + t).bitwiseAND(F.lit(0xFFFF))
-    return F.shiftleft(order, 16) + symbol
+    u, v = _uniform(bits, 0) * _uniform(bits, 16), _uniform(bits, 32) * _uniform(bits, 48)
+    r, b = -F.log(u), _uniform(F.xxhash64(bits), 0)
+    return F.when((1.0 - v) * u <= bar, F.log(-F.log(v)) - r * (F.floor(log_weight / r + b) - b + 1.0))
 
 
 def weighted_samples(df: DataFrame, keys: list[str], text: str, out: str) -> DataFrame:
@@ -46,13 +45,22 @@ def weighted_samples(df: DataFrame, keys: list[str], text: str, out: str) -> Dat
     ``keys`` tell the rows apart. Words are runs of characters other than ASCII
     white space. Equal texts have equal symbols. Where the rows are dealt out by
     some of the keys already, as after a join on them, nothing is shuffled.
+
+    The smallest sample of a text of n words is exponential with rate n, so it
+    lies below ``SURELY_BELOW`` / n but for a chance of 1e-13, and only samples
+    that may lie there are worked out.
     """
-    words = df.select(*keys, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")).alias("_word"))
-    words = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word"))
-    weighted = words.groupBy(*keys, "_word").agg(F.count("*").alias("_n")).select(*keys, "_word", F.log("_n").alias("_log"))
-    least = weighted.groupBy(*keys).agg(*[F.min(_sample(F.col("_word"), F.col("_log"), i)).alias(f"_{i}") for i in range(SYMBOLS)])
-    symbols = F.array(*[(F.col(f"_{i}").bitwiseAND(F.lit(0xFFFF)) + (i << 16)).cast("int") for i in range(SYMBOLS)])
-    return least.select(*keys, F.when(F.col("_0").isNull(), F.array().cast("array<int>")).otherwise(symbols).alias(out))
+    words = df.select(*keys, F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+").alias("_words"))
+    # White space at either end of a text leaves an empty word there.
+    words = words.select(*keys, F.greatest(F.size("_words") - 2, F.lit(1)).alias("_total"), F.explode("_words").alias("_word"))
+    words = words.select(*keys, "_total", F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word"))
+    weighted = words.groupBy(*keys, "_total", "_word").agg(F.count("*").alias("_n")).select(
+        *keys, "_word", F.log("_n").alias("_log"), (F.col("_n") * SURELY_BELOW / F.col("_total")).alias("_bar"))
+    samples = [F.min(_sample(F.col("_word"), F.col("_log"), F.col("_bar"), i)).alias(f"_{i}") for i in range(SYMBOLS)]
+    least = weighted.groupBy(*keys).agg(F.count("_word").alias("_some"), *samples)
+    # A sample tells its word and rounded weight, so a part of its hash serves as symbol.
+    symbols = F.array(*[(F.xxhash64(f"_{i}").bitwiseAND(F.lit(0xFFFF)) + (i << 16)).cast("int") for i in range(SYMBOLS)])
+    return least.select(*keys, F.when(F.col("_some") == 0, F.array().cast("array<int>")).otherwise(symbols).alias(out))
 
 
 def as_text(symbols: Column) -> Column:
