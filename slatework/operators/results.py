@@ -55,6 +55,12 @@ def season_profit_curve(picks: DataFrame, results: DataFrame) -> DataFrame:
     return weeks.withColumn("season_profit", F.sum("profit").over(Window.partitionBy("season").orderBy("week")))
 
 
+def game_profits(picks: DataFrame, results: DataFrame) -> DataFrame:
+    """Stakes and profit of each season's games with settled picks; repeated picks count once, picks without a stake not at all."""
+    settled = settle_picks(picks.select(*S.PICK_COLUMNS).distinct(), results).where("result <> 'open' and stake_units > 0")
+    return settled.groupBy("season", "game_id").agg(F.sum("stake_units").alias("staked"), F.sum("profit_units").alias("profit"))
+
+
 def model_calibration(probs: DataFrame, results: DataFrame) -> DataFrame:
     """How often what each model version gave a probability came true, by market and tenth of probability."""
     usable = probs.where("model_prob between 0 and 1 and market in ('ML', 'ATS', 'OU')")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import results, sides
+from ..operators import resampling, results, sides
 from ..sources import tables as T
 
 
@@ -43,6 +43,11 @@ def season_profit_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.season_profit_curve(T.pick_log(spark, tables_dir), T.game_results(spark, tables_dir))
 
 
+def profit_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's return on stakes, and between which bounds it could lie by chance alone."""
+    return resampling.return_by_chance(results.game_profits(T.pick_log(spark, tables_dir), T.game_results(spark, tables_dir)))
+
+
 def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model probabilities against what happened."""
     return results.model_calibration(T.model_probs(spark, tables_dir), T.game_results(spark, tables_dir))
