@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import resampling, results, sides
+from ..operators import moves, resampling, results, sides
 from ..sources import tables as T
 
 
@@ -31,6 +31,11 @@ def arbitrage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.arbitrage_intervals(T.side_quotes(spark, tables_dir), T.schedule(spark, tables_dir))
 
 
+def book_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which books move their lines first, and which follow within ten minutes."""
+    return moves.followers(moves.line_moves(T.odds_quotes(spark, tables_dir)))
+
+
 def settle_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored pick settled against the final score."""
     return results.settle_picks(T.pick_log(spark, tables_dir), T.game_results(spark, tables_dir)).select(

@@ -145,3 +145,23 @@ FROM offers x JOIN offers y
   ON x.game_id = y.game_id AND x.market = y.market AND x.line IS NOT DISTINCT FROM y.line AND x.no = 1 AND y.no = 2 AND x.book <> y.book
  AND (x.until IS NULL OR y.quoted_at < x.until) AND (y.until IS NULL OR x.quoted_at < y.until)
 WHERE x.i + y.i < 0.99999999"""
+
+BOOKS_THAT_FOLLOW_A_MOVE = """
+WITH posted AS (
+    SELECT DISTINCT game_id, lower(trim(market)) AS market, lower(trim(book)) AS book, quoted_at, quote_id, line
+    FROM odds_quotes WHERE lower(trim(market)) IN ('ats', 'ou') AND line IS NOT NULL AND CAST(line AS VARCHAR) <> 'nan'
+), compared AS (
+    SELECT *, lag(line) OVER (PARTITION BY game_id, market, book ORDER BY quoted_at, quote_id) AS line_before FROM posted
+), moves AS (
+    SELECT *, line > line_before AS up FROM compared WHERE line <> line_before
+), followed AS (
+    SELECT a.quote_id, a.book AS leader, b.book AS follower, min(epoch_us(b.quoted_at) - epoch_us(a.quoted_at)) AS delay
+    FROM moves a JOIN moves b ON a.game_id = b.game_id AND a.market = b.market AND a.up = b.up AND a.book <> b.book
+        AND b.quoted_at > a.quoted_at AND b.quoted_at <= a.quoted_at + INTERVAL 600 SECOND
+    GROUP BY ALL
+), books AS (SELECT book, count(*) AS n_moves FROM moves GROUP BY book)
+SELECT l.book AS leader, f.book AS follower, l.n_moves, count(w.quote_id) AS n_followed,
+    count(w.quote_id) / l.n_moves AS follow_rate, sum(w.delay) / count(w.quote_id) / 1e6 AS mean_delay_seconds
+FROM books l JOIN books f ON l.book <> f.book LEFT JOIN followed w ON w.leader = l.book AND w.follower = f.book
+GROUP BY l.book, f.book, l.n_moves
+"""

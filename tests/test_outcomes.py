@@ -17,6 +17,7 @@ EXACT = [
     (outcomes.settle_picks, outcomes_sql.SETTLED_PICKS),
     (outcomes.season_profit_curve, outcomes_sql.WEEKLY_RECORD_PER_SEASON),
     (outcomes.quote_when_picked, outcomes_sql.OFFERS_WHEN_PICKED),
+    (outcomes.book_lead_lag, outcomes_sql.BOOKS_THAT_FOLLOW_A_MOVE),
     (outcomes.arbitrage_intervals, outcomes_sql.SURE_PROFITS_BETWEEN_BOOKS),
 ]
 
