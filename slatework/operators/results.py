@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from .. import schemas as S
 from ..functions import odds
 from .hotkeys import split_join
+from .recalibration import corrected, win_rate_steps
 
 
 def _name(c: str) -> Column:
@@ -73,6 +74,21 @@ def model_calibration(probs: DataFrame, results: DataFrame) -> DataFrame:
         F.avg((F.col("model_prob") - F.col("_y")) * (F.col("model_prob") - F.col("_y"))).alias("brier"))
 
 
+def recalibrated_probabilities(probs: DataFrame, results: DataFrame, games: DataFrame, season: int) -> DataFrame:
+    """Usable probabilities of a season's games with ``calibrated_prob``, learned from earlier seasons; NULL where there are none."""
+    usable = probs.where("model_prob between 0 and 1 and market in ('ML', 'ATS', 'OU')")
+    last = F.max(F.struct("report_id", "season", "home_score", "away_score")).alias("_r")
+    scores = results.groupBy("game_id").agg(last).where(F.col("_r.season") < season).select("game_id", "_r.home_score", "_r.away_score")
+    scored = split_join(usable.select("game_id", "market", "line", "model_prob", "model_version"), scores, ["game_id"])
+    margin = _margin((F.col("home_score") - F.col("away_score")).cast("double"), F.col("home_score") + F.col("away_score"), F.lit(1))
+    steps = win_rate_steps(scored.withColumn("_margin", margin).where("_margin <> 0").withColumn("won", F.col("_margin") > 0))
+    asked = split_join(usable, games.where(F.col("season") == season).select("game_id").distinct(), ["game_id"], "left_semi")
+    # One row of steps for each model version and market.
+    known = split_join(asked, steps, ["model_version", "market"], "left")
+    return known.select(
+        "game_id", "market", "line", "model_version", "scored_at", "model_prob", corrected(F.col("model_prob"), F.col("steps")).alias("calibrated_prob"))
+
+
 def team_strengths(results: DataFrame, before_season: int) -> tuple[float, dict[str, float]]:
     """The home side's advantage and each team's strength, from games before a season that had a winner.
 

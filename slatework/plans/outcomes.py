@@ -58,6 +58,12 @@ def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.model_calibration(T.model_probs(spark, tables_dir), T.game_results(spark, tables_dir))
 
 
+def probability_recalibration(spark: SparkSession, tables_dir: str, season: int = 2025) -> DataFrame:
+    """A season's model probabilities, corrected by the results of earlier seasons."""
+    return results.recalibrated_probabilities(
+        T.model_probs(spark, tables_dir), T.game_results(spark, tables_dir), T.schedule(spark, tables_dir), season)
+
+
 def win_model(spark: SparkSession, tables_dir: str, season: int = 2025) -> DataFrame:
     """Home-win probabilities of a season's games, from the results of earlier seasons."""
     strengths = results.team_strengths(T.game_results(spark, tables_dir), season)
