@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents
+from .tables import documents, written
 from .words import Words, hash_runs, hash_spans, hash_words, mix, split_words, text_bytes, text_slices
 
 #: Words of a passage that counts as repeated.
@@ -31,8 +31,12 @@ WINDOW = 35
 ROUNDS = 2  # symbols of up to 4 words; copies may differ in the 3 words at each end
 _EDGE = 3
 _NAMED = 12  # words that a name covers at least; 15 at most
-#: Bits of the filter for names that occur again (8 MB). With very many such names it fills up and lets more texts pass.
-FILTER_BITS = 1 << 26
+#: Bits of the filter for each name that occurs again, at least; about one other name in a thousand passes it.
+FILTER_BITS = 32
+#: Bits of the whole filter at most (128 MB). With over 30 million such names it fills up and lets more texts pass.
+MOST_FILTER_BITS = 1 << 30
+#: Where the four bits of a name stand in its hash; the lower part chooses the cell.
+_BITS_AT = (40, 46, 52, 58)
 #: Any window holds this many places where a name may start and still end within the part parsed alike.
 _STRETCH = WINDOW - 2 * _EDGE - (_NAMED + 3)
 
@@ -61,6 +65,7 @@ def anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(first word, name) of chosen stretches of about a dozen words.
 
     Of any ``WINDOW`` words at least one is chosen by their content alone, so all copies have it.
+    What is chosen in a text never depends on the texts around it.
     """
     whose = words.text_of_word()
     names, starts = hashes, np.arange(len(hashes))
@@ -77,6 +82,8 @@ def anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rank = np.full(len(hashes), most)
     rank[starts] = mix(names)
     least = _sliding(rank, _STRETCH, np.minimum)
+    text = words.text_of_word()
+    least[text[: len(least)] != text[_STRETCH - 1 :]] = 0
     ends = np.zeros(_STRETCH - 1, np.uint64)
     highest = _sliding(np.concatenate([ends, least, ends]), _STRETCH, np.maximum)
     chosen = highest[starts] == rank[starts]
@@ -111,16 +118,19 @@ def _hashes(batch: pa.RecordBatch, find) -> Iterator[pa.RecordBatch]:
 
 
 class _RepeatedNames:
-    """A filter of fixed size for the names that occur more than once; a few others pass it."""
+    """A filter for the names that occur more than once; a few others pass it. Each name has four bits of one cell."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, cells: np.ndarray):
+        self.cells = cells
 
     def near(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """Marks the words where a window of 35 begins that may be repeated."""
         at, names = anchors(words, hashes)
-        bit = (mix(names) & np.uint64(64 * len(self.bits) - 1)).astype(np.int64)
-        at = at[(self.bits[bit >> 6] >> (bit & 63)) & 1 == 1]
+        names = mix(names)
+        bits = np.zeros(len(names), np.uint64)
+        for low in _BITS_AT:
+            bits |= np.uint64(1) << ((names >> np.uint64(low)) & np.uint64(63))
+        at = at[self.cells[(names & np.uint64(len(self.cells) - 1)).astype(np.int64)] & bits == bits]
         near = _cover(at, _NAMED - WINDOW, 1, len(hashes))
         return near & (np.repeat(words.first[1:], words.counts) - np.arange(len(hashes)) >= WINDOW)
 
@@ -136,11 +146,13 @@ def _repeated_names(texts: DataFrame) -> _RepeatedNames:
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     named = texts.mapInArrow(name, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    cell = F.shiftright(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("cell")
-    cells = named.where("n > 1").groupBy(cell).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return _RepeatedNames(bits)
+    again = written(named.where("n > 1").select("hash"), "repeated_names")
+    size = min(MOST_FILTER_BITS, 1 << (FILTER_BITS * again.count()).bit_length()) // 64 or 1
+    bits = " | ".join(f"shiftleft(1L, cast(shiftrightunsigned(hash, {low}) & 63 as int))" for low in _BITS_AT)
+    filled = again.groupBy(F.expr(f"cast(hash & {size - 1} as int)").alias("cell")).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    cells = np.zeros(size, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return _RepeatedNames(cells.view(np.uint64))
 
 
 def remove_repeats(df: DataFrame, key: str, text: str, with_text: bool = True, keep_first: bool = False) -> DataFrame:

@@ -85,6 +85,19 @@ def test_every_word_in_a_repeated_window_goes(spark):
         assert WORD.findall(row["text"] or "") == WORD.findall(kept)
 
 
+def test_a_shared_opening_shorter_than_a_window_stays(spark):
+    # Made-up texts with one of a few openings of 20 words, and one passage that really repeats: only the latter goes, whatever texts stand around.
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    openings, passage = [words(20) for _ in range(15)], words(40)
+    texts = [openings[i % 15] + words(40 + i % 7) + (passage if i % 2 else []) for i in range(600)]
+    texts += [words(rng.randint(1, 60)) for _ in range(600)]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(text), None, None, None) for i, text in enumerate(texts)]
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {i: 40 * (text[-40:] == passage) for i, text in enumerate(texts)}
+
+
 def test_one_copy_of_a_passage_can_stay(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(i, " ".join(f"t{i}x{j}" for j in range(30)) + " " + passage, None, None, None) for i in (7, 3, 9)]
