@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from slatework.operators import resampling
 from slatework.operators.resampling import return_by_chance
 from slatework.operators.results import settle_picks
 from slatework.plans import outcomes
@@ -38,6 +39,25 @@ def test_bounds_lie_near_those_of_all_draws(spark):
     assert return_by_chance(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_no_task_holds_many_games_of_a_large_season(spark, monkeypatch):
+    draw_part = resampling._draw_part
+
+    def limited(games, dealt):
+        assert len(games) <= 60
+        return draw_part(games, dealt)
+
+    rng = np.random.default_rng(3)
+    games = [(1 + i % 3, float(rng.normal(0, 2))) for i in range(2000)]
+    rows = spark.createDataFrame([(2020, f"g{i}", float(staked), profit) for i, (staked, profit) in enumerate(games)], SCHEMA)
+    monkeypatch.setattr(resampling, "PART_GAMES", 40)
+    monkeypatch.setattr(resampling, "_draw_part", limited)
+    row = return_by_chance(rows).first()
+    games = np.array(games)
+    sums = np.array([games[rng.integers(0, len(games), len(games))].sum(axis=0) for _ in range(20_000)])
+    low, high = (np.quantile(sums[:, 1] / sums[:, 0], shares) for shares in ([0.03, 0.07], [0.93, 0.97]))
+    assert row["n_games"] == 2000 and low[0] <= row["low"] <= low[1] and high[0] <= row["high"] <= high[1]
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_bounds_of_stored_picks(spark, tables_root, sample):
     tables = f"{tables_root}/{sample}"
