@@ -15,10 +15,17 @@ partition columns keep their types.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -50,6 +57,55 @@ EXPORT_SCHEMA = StructType(
 )
 
 
+# What a partitioned write names the folder of a null or empty value, and the characters it writes as %XX.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def local_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as a folder of the mounted file system, or None when it lies elsewhere."""
+    scheme = urlsplit(path).scheme
+    if not scheme:
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        return path if default.startswith("file:") else None
+    return unquote(urlsplit(path).path) if scheme == "file" else None
+
+
+def write_run_files(rows: Iterable[Row], folder: str) -> None:
+    """One headed CSV file for each run of ``rows`` (run, line), which are in order of run; a task run again replaces its files."""
+    for run, lines in groupby(rows, itemgetter("run")):
+        run_folder = f"{folder}/run=" + ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", run)
+        os.makedirs(run_folder, exist_ok=True)
+        unfinished = f"{run_folder}/.{uuid.uuid4().hex}"
+        with open(unfinished, "w", encoding="utf-8", newline="") as file:
+            file.write(",".join(S.PICK_EXPORT_COLUMNS) + "\n")
+            file.writelines(row["line"] + "\n" for row in lines)
+        os.replace(unfinished, f"{run_folder}/picks.csv")
+
+
+def read_run_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The picks in the CSV files of the run folders that ``batches`` name, gathered to batches of some size."""
+    types = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
+    convert = csv.ConvertOptions(
+        column_types={f.name: types[f.dataType.simpleString()] for f in EXPORT_SCHEMA}, include_columns=S.PICK_EXPORT_COLUMNS,
+        null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False)
+    held, rows = [], 0
+    for batch in batches:
+        for run in batch.column(0).to_pylist():
+            for name in os.listdir(f"{folder}/{run}"):
+                if name.startswith((".", "_")) or not name.endswith(".csv"):
+                    continue
+                with csv.open_csv(f"{folder}/{run}/{name}", csv.ReadOptions(use_threads=False), csv.ParseOptions(newlines_in_values=True), convert) as picks:
+                    for part in picks:
+                        held.append(part)
+                        rows += part.num_rows
+                        if rows >= 10_000:
+                            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                            held, rows = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table, or an empty frame of its schema when it was never written."""
     try:
@@ -151,6 +207,9 @@ class PickStore:
         )
 
     # exports -------------------------------------------------------------
+    def _writers(self) -> int:
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+
     def export_csv(self, picks: DataFrame) -> None:
         """Write each run's picks to its own headed CSV file, in export column order.
 
@@ -160,12 +219,23 @@ class PickStore:
         writer tasks is fixed rather than left to adaptive coalescing, which
         would pack a small but many-run export into one task writing every
         file in turn.
+
+        The first export to a mounted folder has nothing to replace, and may
+        hold very many runs: its tasks write the files in place, which spares
+        several calls and a move for each file.
         """
         out = picks.select(
             *[iso_utc(c).alias(c) if c == "ts_created" else F.col(c) for c in S.PICK_EXPORT_COLUMNS]
         ).withColumn("run", F.col("run_id"))
         spark = picks.sparkSession
-        writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        writers = self._writers()
+        folder = local_folder(spark, self.exports_path)
+        if folder and not os.path.exists(folder):
+            os.makedirs(folder)
+            run = F.when(F.col("run") != "", F.col("run")).otherwise(NO_VALUE).alias("run")
+            lines = out.select(run, F.to_csv(F.struct(*S.PICK_EXPORT_COLUMNS), CSV_OPTIONS).alias("line"))
+            lines.repartition(writers, "run").sortWithinPartitions("run").foreachPartition(lambda rows: write_run_files(rows, folder))
+            return
         (
             out.repartition(writers, "run")
             .write.mode("overwrite")
@@ -179,9 +249,15 @@ class PickStore:
         """All exported CSV files parsed back, in export column order.
 
         Each file carries its run id as a column, so the folders are read
-        without partition discovery.
+        without partition discovery. In a mounted folder the tasks look up the
+        files of their runs themselves; listing each one first takes longer.
         """
         schema = EXPORT_SCHEMA
+        folder = local_folder(self.spark, self.exports_path)
+        runs = [(name,) for name in os.listdir(folder) if name.startswith("run=")] if folder and os.path.isdir(folder) else []
+        if runs:
+            named = self.spark.createDataFrame(runs, "run string").repartition(self._writers())
+            return named.mapInArrow(lambda batches: read_run_files(batches, folder), schema)
         try:
             df = (
                 self.spark.read.schema(schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import glob
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,28 @@ def test_export_writes_one_headed_file_per_run(spark, tmp_path, tables_root):
     assert back.where(~F.col("ts_created").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}\+00:00$")).isEmpty()
 
 
+def test_first_export_writes_in_place_what_a_later_one_replaces(spark, tmp_path):
+    # Made-up run ids and book names with characters that file names and CSV fields must escape.
+    picks = [(run, game, book) for run in ("a/b:c=[d]^{%}", 'é x\\"', "plain", "") for game in ("g1", "g2") for book in ('a"b,c', " x\ny ", "", None)]
+    rows = spark.createDataFrame(picks, "run_id string, game_id string, book string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.PICK if f.name not in rows.columns]
+    store = PickStore(spark, str(tmp_path))
+
+    def exported() -> dict[str, list[str]]:
+        found = {}
+        for path in glob.glob(f"{tmp_path}/exports/run=*/*.csv"):
+            with open(path, newline="") as fh:
+                found.setdefault(path.split("/")[-2], []).append(sorted(fh.read().split("\n")))
+        return found
+
+    store.export_csv(rows.select("*", *missing))
+    assert len(glob.glob(f"{tmp_path}/exports/run=*/picks.csv")) == 4
+    first = exported()
+    store.export_csv(rows.select("*", *missing))
+    assert exported() == first
+    assert Counter((r.run_id, r.game_id, r.book) for r in store.read_exports().collect()) == Counter(picks)
+
+
 def test_failed_gate_writes_nothing(spark, tmp_path, tables_root):
     store = PickStore(spark, str(tmp_path))
     batch = pick_log(spark, f"{tables_root}/odd")
