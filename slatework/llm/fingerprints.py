op3_fingerprints: count words inside their text

Symptom: fingerprinting texts spilled several times the input to disk.
Evidence: over 0.51 GB of documents the sampling stage spilled 3938 MB and its largest task held 839 MB. Two hash tables, one for the partial and one for the final count, held a row for each distinct word of every text in the task.
Fix: sort the hashed words of each text and count equal neighbours, so that no table of all texts' words is built. Repeated keys still count as one text.
Effect: at 0.6 GB of input CPU 1975 -> 1606 s, shuffle 1.18 -> 1.18 GB, spill 5.37 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 125 -> 103 s, peak JVM execution memory of a task 3126 -> 207 MB; at 6 GB of input CPU 16699 -> 12585 s, shuffle 11.83 -> 11.83 GB, spill 53.71 -> 0.00 GB, read 21.73 -> 21.73 GB, longest task 96 -> 68 s, peak JVM execution memory of a task 2489 -> 208 MB; with hot keys, at 0.6 GB of input CPU 1193 -> 1008 s, shuffle 0.52 -> 0.52 GB, spill 2.11 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 1584 -> 139 MB.

@@ -45,17 +45,27 @@ def weighted_samples(df: DataFrame, keys: list[str], text: str, out: str) -> Dat
     ``keys`` tell the rows apart. Words are runs of characters other than ASCII
     white space. Equal texts have equal symbols. Where the rows are dealt out by
     some of the keys already, as after a join on them, nothing is shuffled.
+    Words are counted inside their text: a table of the words of all texts in a
+    task would outgrow its memory. Rows with equal keys and equally many words
+    count as one text.
 
     The smallest sample of a text of n words is exponential with rate n, so it
     lies below ``SURELY_BELOW`` / n but for a chance of 1e-13, and only samples
     that may lie there are worked out.
     """
-    words = df.select(*keys, F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+").alias("_words"))
+    words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
+    words = df.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("_words"))
     # White space at either end of a text leaves an empty word there.
-    words = words.select(*keys, F.greatest(F.size("_words") - 2, F.lit(1)).alias("_total"), F.explode("_words").alias("_word"))
-    words = words.select(*keys, "_total", F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word"))
-    weighted = words.groupBy(*keys, "_total", "_word").agg(F.count("*").alias("_n")).select(
-        *keys, "_word", F.log("_n").alias("_log"), (F.col("_n") * SURELY_BELOW / F.col("_total")).alias("_bar"))
+    words = words.withColumn("_total", F.greatest(F.size("_words") - 2, F.lit(1)))
+    words = words.groupBy(*keys, "_total").agg(F.sort_array(F.flatten(F.collect_list("_words"))).alias("_words"))
+    # Equal words stand together now, so a word's count is the length of its run.
+    edges = lambda step: F.filter(
+        F.sequence(F.lit(0), F.size("_words") - 1), lambda i: ~F.get("_words", i).eqNullSafe(F.get("_words", i + step)))
+    runs = words.select(*keys, "_total", "_words", F.explode(F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))).alias("_run"))
+    counted = runs.select(
+        *keys, "_total", F.nullif(F.get("_words", "_run.first"), F.xxhash64(F.lit(""))).alias("_word"),
+        (F.col("_run.last") - F.col("_run.first") + 1).alias("_n"))
+    weighted = counted.select(*keys, "_word", F.log("_n").alias("_log"), (F.col("_n") * SURELY_BELOW / F.col("_total")).alias("_bar"))
     samples = [F.min(_sample(F.col("_word"), F.col("_log"), F.col("_bar"), i)).alias(f"_{i}") for i in range(SYMBOLS)]
     least = weighted.groupBy(*keys).agg(F.count("_word").alias("_some"), *samples)
     # A sample tells its word and rounded weight, so a part of its hash serves as symbol.

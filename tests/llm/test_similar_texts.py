@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from made_up import SCHEMA, WORD, corpus
@@ -134,3 +136,23 @@ def test_frequent_words_count_in_full(spark):
 def test_texts_without_words_are_alike(spark):
     assert [row["likeness"] for row in likenesses(spark, [(None, " \n")])] == [1]
     assert [row["likeness"] for row in likenesses(spark, [("", "word")])] == [0]
+
+
+def fingerprinted(spark, rows: list[tuple]) -> DataFrame:
+    return fingerprints.weighted_samples(spark.createDataFrame(rows, "id int, part int, text string"), ["id", "part"], "text", "symbols")
+
+
+def test_words_are_counted_inside_their_text(spark):
+    # No aggregation may hold a row for each word of each text.
+    plan = fingerprinted(spark, [(1, 1, "a b")])._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [{c.split("#")[0] for c in keys.split(", ")} for keys in re.findall(r"Aggregate \[(.*?)\]", plan)]
+    assert grouped and all(keys <= {"id", "part", "_total"} for keys in grouped)
+
+
+def test_fingerprints_of_repeated_keys_null_keys_and_outer_white_space(spark):
+    # Made-up texts: a repeated row counts its words twice, like one text that holds them twice.
+    once = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, None, once), (1, None, once), (2, 0, f"{once} {once}"), (3, 0, once), (None, 3, f" \n{once}\t"), (4, 0, None), (5, 0, " "), (6, 0, "")]
+    found = {r["id"]: r["symbols"] for r in fingerprinted(spark, rows).collect()}
+    assert found[1] == found[2] != found[3] == found[None] and len(found[3]) == 64
+    assert found[4] == found[5] == found[6] == [] and len(found) == 7
