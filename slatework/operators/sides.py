arbitrage_intervals: look up only offers that can profit

Symptom: finding sure profits between books shuffled many times the prices it reads.
Evidence: over 0.01 GB it wrote 431 MB and read 492 MB. Each offer was looked up against every book on the other side, though few pairs pay more than they cost. At scale 0.1 the look-ups fell on 98717 different keys and hours, for 33153 offers.
Fix: the list of a market's sides and books now also holds the least that each side ever cost. An offer that makes no profit even with that one is dropped before the look-up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 929 -> 732 s, shuffle 5.08 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 436 -> 371 MB; at 6 GB of input CPU 3372 -> 2297 s, shuffle 30.17 -> 15.77 GB, spill 0.73 -> 0.00 GB, read 1.19 -> 1.20 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1111 -> 1078 MB; with hot keys, at 1 GB of input CPU 911 -> 818 s, shuffle 4.55 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 405 MB.

@@ -121,15 +121,23 @@ def arbitrage_intervals(quotes: DataFrame, games: DataFrame, most: float = 0.999
     """Pairs of offers by different books on opposite sides that together cost less than they pay, and for how long.
 
     Two offers hold together if the one is on offer when the other starts. So each offer is looked up
-    against every book on the other side at its start, not against all their prices.
+    against every book on the other side at its start, not against all their prices, and only if the
+    other side was ever cheap enough.
     """
     market = ["game_id", "market", "line"]
-    held = offer_intervals(quotes, games).withColumn("_no", F.when(F.col("side").isin("home", "over"), 1).when(F.col("side").isin("away", "under"), 2))
-    held = held.where("_no is not null")
+    no = F.when(F.col("side").isin("home", "over"), 1).when(F.col("side").isin("away", "under"), 2)
+    held = offer_intervals(quotes, games).withColumn("_no", no).where("_no is not null")
     offers = held.where(odds.valid_price("price_american") & (F.col("ends_at").isNull() | (F.col("starts_at") < F.col("ends_at"))))
-    # Sides and books of a market: a short list, as there are few books.
-    sides = held.groupBy(*market).agg(F.collect_set(F.struct(F.col("side").alias("_side"), F.col("book").alias("_book"), F.col("_no").alias("_other"))).alias("_sides"))
-    asked = split_join(offers, sides, market, null_safe=("line",)).withColumn("_s", F.explode("_sides")).select(*offers.columns, "_s.*")
+    # Sides and books of a market, a short list as there are few books, and the least that each side ever cost.
+    own = odds.implied_probability("price_american")
+    least = lambda side: F.min(F.when((F.col("_no") == side) & odds.valid_price("price_american"), own))
+    sides = _clean(quotes).withColumn("_no", no).where("_no is not null").groupBy(*market).agg(
+        F.collect_set(F.struct(F.col("side").alias("_side"), F.col("book").alias("_book"), F.col("_no").alias("_other"))).alias("_sides"),
+        least(1).alias("_least_1"), least(2).alias("_least_2"))
+    # An offer that makes no profit even with the cheapest one of the other side needs no look-up.
+    other = F.when(F.col("_no") == 1, F.col("_least_2")).otherwise(F.col("_least_1"))
+    asked = split_join(offers, sides, market, null_safe=("line",)).where(own + other < most)
+    asked = asked.withColumn("_s", F.explode("_sides")).select(*offers.columns, "_s.*")
     asked = asked.where("_no <> _other and book <> _book")
     posted = held.select(*market, F.col("side").alias("_side"), F.col("book").alias("_book"), "starts_at", "price_id", "price_american", "ends_at")
     found = last_before(asked, "starts_at", posted, "starts_at", [*market, "_side", "_book"], "price_id", "_o")
