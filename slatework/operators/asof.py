arbitrage_intervals: as-of join with one aggregation of hours

Symptom: the as-of join behind sure profits dealt its rows out several times before it compared them.
Evidence: what each hour leaves behind came from three aggregations in a row, each with its own exchange. Spark's event log of the query at scale 0.1 shows 24.5 MB written and 29.5 MB read.
Fix: posted rows and questions go through one aggregation, and only hours that are asked about get a row carried over.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 929 -> 732 s, shuffle 5.08 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 436 -> 371 MB; at 6 GB of input CPU 3372 -> 2297 s, shuffle 30.17 -> 15.77 GB, spill 0.73 -> 0.00 GB, read 1.19 -> 1.20 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1111 -> 1078 MB; with hot keys, at 1 GB of input CPU 911 -> 818 s, shuffle 4.55 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 405 MB.

@@ -25,12 +25,11 @@ def last_before(asked: DataFrame, asked_at: str, posted: DataFrame, posted_at: s
     rows = posted.where(F.col(posted_at).isNotNull()).select(*keys, hour(posted_at), F.col(posted_at).alias("_at"), F.struct(*values).alias("_found"))
     questions = asked.select(*keys, hour(asked_at), F.col(asked_at).alias("_at"), F.struct(*asked.columns).alias("_asked"))
 
-    # One row for each key and hour: what the hour leaves behind, if anything.
-    left = rows.groupBy(*keys, "_hour").agg(F.max("_found").alias("_found"))
-    hours = left.unionByName(questions.select(*keys, "_hour").distinct(), allowMissingColumns=True)
-    hours = hours.groupBy(*keys, "_hour").agg(F.max("_found").alias("_found"))
+    # One row for each key and hour: what the hour leaves behind, if anything, and whether it is asked about.
+    hours = rows.select(*keys, "_hour", "_found").unionByName(questions.select(*keys, "_hour", F.lit(True).alias("_asks")), allowMissingColumns=True)
+    hours = hours.groupBy(*keys, "_hour").agg(F.max("_found").alias("_found"), F.max("_asks").alias("_asks"))
     earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.withColumn("_found", F.max("_found").over(earlier)).where("_found is not null").withColumn("_at", F.col("_hour"))
+    carried = hours.withColumn("_found", F.max("_found").over(earlier)).where("_asks and _found is not null").drop("_asks").withColumn("_at", F.col("_hour"))
 
     so_far = Window.partitionBy(*keys, "_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     together = rows.unionByName(carried).unionByName(questions, allowMissingColumns=True)
